@@ -65,3 +65,18 @@ def global_totals(rows: DataFrame, value_col: str) -> DataFrame:
         F.count("*").alias("rows"),
         F.coalesce(F.sum(value_col), F.lit(0)).cast("bigint").alias("total"),
     )
+
+
+def latest_batch_values(rows: DataFrame, batch_col: str, label_col: str, value_col: str,
+                        order_cols: Sequence[str]) -> DataFrame:
+    """The rows of the newest batch, one per label (the last by ``order_cols``).
+
+    The newest batch is one aggregate; its rows are then read with a filter
+    on that batch, and repeated labels keep their last value.
+    """
+    newest = rows.agg(F.max(batch_col)).first()[0]
+    if newest is None:
+        return rows.select(batch_col, label_col, value_col).limit(0)
+    latest = rows.where(F.col(batch_col) == F.lit(newest))
+    order = F.struct(*order_cols)
+    return latest.groupBy(batch_col, label_col).agg(F.max_by(value_col, order).alias(value_col))
