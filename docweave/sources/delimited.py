@@ -77,10 +77,11 @@ def export_csv(df: DataFrame, path: str, sep: str = ";") -> None:
     """Overwrite ``path`` with delimited files that have a header row.
 
     Values holding the delimiter, the quote or a line break are enclosed;
-    quotes inside values are doubled.
+    quotes inside values are doubled; leading and trailing spaces are kept.
     """
     (df.write.mode("overwrite").option("sep", sep).option("header", True).option("quote", '"')
-     .option("escape", '"').option("lineSep", "\n").csv(path))
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: str, sep: str = ";") -> DataFrame:

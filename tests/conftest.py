@@ -54,7 +54,7 @@ def canonical(value):
     if isinstance(value, float):
         return round(value, 6)
     if hasattr(value, "asDict"):
-        return tuple(canonical(v) for v in value)
+        return canonical(value.asDict())
     if isinstance(value, dict):
         return tuple(sorted((k, canonical(v)) for k, v in value.items()))
     if isinstance(value, (list, tuple)):
