@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docweave.functions import text as T
+from docweave.operators.keyed import last_write_wins
 from docweave.plans.ranking import top_k
 
 
@@ -80,3 +81,12 @@ def latest_batch_values(rows: DataFrame, batch_col: str, label_col: str, value_c
     latest = rows.where(F.col(batch_col) == F.lit(newest))
     order = F.struct(*order_cols)
     return latest.groupBy(batch_col, label_col).agg(F.max_by(value_col, order).alias(value_col))
+
+
+def latest_rows(rows: DataFrame, batch_col: str, label_cols: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+    """The rows of the newest batch, one per label: the last by ``order_cols``."""
+    newest = rows.agg(F.max(batch_col)).first()[0]
+    if newest is None:
+        return rows.limit(0)
+    latest = rows.where(F.col(batch_col) == F.lit(newest))
+    return last_write_wins(latest, [batch_col, *label_cols], list(order_cols))

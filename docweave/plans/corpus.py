@@ -144,10 +144,15 @@ def raw_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # The same results in DuckDB SQL
 # ---------------------------------------------------------------------------
 
+def _lower_sql(expr: str) -> str:
+    """DuckDB lower-casing with the final-sigma rule that Spark (Java) applies."""
+    return f"regexp_replace(lower({expr}), '(\\p{{L}})σ([^\\p{{L}}]|$)', '\\1ς\\2', 'g')"
+
+
 # Views: documents, stop_lists, tag_lexicon, lemma_dict.
-LOAD_STOP_WORDS_SQL = r"""
-SELECT DISTINCT lower(line) AS word FROM stop_lists
-WHERE line IS NOT NULL AND trim(regexp_replace(line, '[\t\n\x0B\f\r\x{85}\p{Z}]+', ' ', 'g')) <> ''
+LOAD_STOP_WORDS_SQL = rf"""
+SELECT DISTINCT {_lower_sql("line")} AS word FROM stop_lists
+WHERE line IS NOT NULL AND trim(regexp_replace(line, '[\t\n\x0B\f\r\x{{85}}\p{{Z}}]+', ' ', 'g')) <> ''
 """
 
 SPLIT_SENTENCES_SQL = r"""
@@ -179,7 +184,7 @@ FROM (SELECT doc_id, sentence, min(pos) AS first_pos FROM ({SPLIT_SENTENCES_SQL}
 SENTENCE_WORD_SETS_SQL = rf"""
 WITH ds AS ({DISTINCT_SENTENCES_SQL}),
 w AS (
-  SELECT doc_id, pos, lower(t) AS word
+  SELECT doc_id, pos, {_lower_sql("t")} AS word
   FROM (SELECT doc_id, pos, unnest(regexp_extract_all(sentence,
         '[\p{{L}}\p{{M}}\p{{N}}]+(?:[''’.-][\p{{L}}\p{{M}}\p{{N}}]+)*|[^ \p{{L}}\p{{M}}\p{{N}}]')) AS t FROM ds)),
 kept AS (
@@ -239,7 +244,7 @@ WHERE token <> ''
 """
 
 REMOVE_STOP_WORDS_SQL = rf"""
-WITH t AS (SELECT doc_id, pos, tok, lower(token) AS word FROM ({TOKENIZE_SQL})),
+WITH t AS (SELECT doc_id, pos, tok, {_lower_sql("token")} AS word FROM ({TOKENIZE_SQL})),
 kept AS (
   SELECT doc_id, pos, list(word ORDER BY tok) AS tokens FROM t
   WHERE word NOT IN (SELECT word FROM ({LOAD_STOP_WORDS_SQL})) GROUP BY doc_id, pos),
@@ -251,8 +256,8 @@ ANNOTATE_DOCUMENTS_SQL = rf"""
 WITH n AS ({NORMALIZE_TOKENS_SQL}),
 d AS (SELECT word, min(lemma) AS lemma FROM lemma_dict GROUP BY word)
 SELECT n.doc_id, CAST(row_number() OVER (PARTITION BY n.doc_id ORDER BY n.pos, n.tok) - 1 AS INTEGER) AS seq,
-       n.token, coalesce(d.lemma, lower(n.token)) AS lemma
-FROM n LEFT JOIN d ON d.word = lower(n.token)
+       n.token, coalesce(d.lemma, {_lower_sql("n.token")}) AS lemma
+FROM n LEFT JOIN d ON d.word = {_lower_sql("n.token")}
 """
 
 STRUCT_FLATTEN_SQL = DOCUMENT_STATS_SQL

@@ -142,7 +142,7 @@ DOCUMENT_LOOKUP_SQL = f"""
 SELECT fileName, size, fileContent FROM ({DOCUMENT_UPSERT_SQL}) WHERE fileName = 'team-handbook.pdf'
 """
 
-_SENTENCE_MESSAGES_SQL = """
+SENTENCE_MESSAGES_SQL = """
 SELECT "timestamp", "partition", "offset", json_extract_string(value, '$.fileName') AS fileName,
        json_extract_string(value, '$.sentence') AS sentence, json_extract_string(value, '$.words[*]') AS words
 FROM (SELECT DISTINCT "timestamp", "partition", "offset", CASE WHEN json_valid(value) THEN value END AS value
@@ -158,7 +158,7 @@ SELECT fileName, totalStems, sentenceLength,
        arg_max(sentence, ("timestamp", "partition", "offset")) AS sentence,
        arg_max(words, ("timestamp", "partition", "offset")) AS wordArray
 FROM (SELECT *, CAST(len(words) AS INTEGER) AS totalStems, CAST(length(sentence) AS INTEGER) AS sentenceLength
-      FROM ({_SENTENCE_MESSAGES_SQL}))
+      FROM ({SENTENCE_MESSAGES_SQL}))
 GROUP BY fileName, totalStems, sentenceLength
 """
 

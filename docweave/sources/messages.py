@@ -11,6 +11,8 @@ deployment, a folder of Parquet or JSON files in tests and batch replays.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,23 +45,38 @@ def one_copy(messages: DataFrame, ident=MESSAGE_ID) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def read_topic_stream(spark: SparkSession, fmt: str, options: dict, starting: str = "latest",
-                      path: str | None = None) -> DataFrame:
+                      path: str | None = None, since=None) -> DataFrame:
     """Subscribe to a topic as a stream with the fixed message schema.
 
     ``starting`` is ``latest`` (only messages arriving after the start) or
-    ``earliest``.  For Kafka it becomes ``startingOffsets``; for a folder of
-    files, ``latest`` skips the files already present.  The schema is fixed,
-    never inferred.
+    ``earliest`` (every stored message).  For Kafka it becomes
+    ``startingOffsets``, and later restarts continue from the checkpoint.
+    For a folder of message files, ``latest`` keeps the messages whose
+    broker timestamp is at or after ``since`` (default: now), the moment of
+    subscribing.  The schema is fixed, never inferred.
     """
+    if starting not in ("latest", "earliest"):
+        raise ValueError(f"unknown starting position {starting!r}")
     reader = spark.readStream.format(fmt).options(**options)
     if fmt == "kafka":
-        reader = reader.option("startingOffsets", starting)
-        return as_messages(reader.load())
+        return as_messages(reader.option("startingOffsets", starting).load())
     reader = reader.schema(MESSAGE_SCHEMA)
+    stream = as_messages(reader.load(path) if path else reader.load())
     if starting == "latest":
-        reader = reader.option("latestFirst", "false").option("maxFileAge", "0s")
-    stream = reader.load(path) if path else reader.load()
-    return as_messages(stream)
+        moment = since or dt.datetime.now(dt.timezone.utc)
+        stream = stream.where(F.col("timestamp") >= F.lit(moment))
+    return stream
+
+
+def drop_replays(stream: DataFrame, delay: str, ident=MESSAGE_ID) -> DataFrame:
+    """Drop replayed copies of a message on a stream.
+
+    A replay repeats the whole row, broker timestamp included, so the
+    identities seen are kept in the state store only for ``delay`` past the
+    newest timestamp (the watermark); state stays bounded while the stream
+    runs for months.
+    """
+    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(ident))
 
 
 # ---------------------------------------------------------------------------
