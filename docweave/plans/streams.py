@@ -21,7 +21,8 @@ from docweave.plans.session import new_work_path
 from docweave.plans.storage import read_or_empty
 from docweave.sources import messages as M
 from docweave.sources.tables import read_table
-from docweave.streaming import results, uploads
+from docweave.sources import files as FS
+from docweave.streaming import ingest, results, uploads
 from docweave.streaming.batches import batch_key, key_start
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -140,6 +141,19 @@ def stats_chart_feed(spark: SparkSession, data_dir: str, limit: int = 10) -> Dat
     return analytics.chart_series(latest, "fileName", "totalSentences", limit)
 
 
+def stored_file_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The upload folder listing of a folder of tables, as a stream of binary-file rows."""
+    return (spark.readStream.schema(FS.BINARY_FILE_SCHEMA).option("pathGlobFilter", "stored_files.parquet")
+            .parquet(data_dir))
+
+
+def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New stored files to document-table rows and upload messages; the accepted text files."""
+    job = ingest.IngestJob(root=new_work_path(spark, "ingest"))
+    ingest.start(job, stored_file_stream(spark, data_dir), trigger=AVAILABLE_NOW).awaitTermination()
+    return job.document_rows()
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL, as batch queries over the whole topics
 # ---------------------------------------------------------------------------

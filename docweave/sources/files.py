@@ -26,6 +26,7 @@ CONTENT_TYPES = {
 }
 DEFAULT_CONTENT_TYPE = "application/octet-stream"
 TEXT_EXTENSIONS = ("txt", "md")
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_binary_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
@@ -36,6 +37,14 @@ def read_binary_files(spark: SparkSession, path: str, glob: str | None = None) -
     return reader.load(path)
 
 
+def read_binary_file_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """New files under ``path`` as a stream of binary-file rows, oldest first."""
+    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.load(path)
+
+
 def file_name(path: Column) -> Column:
     """The part of a path after its last '/'."""
     return F.regexp_extract(path, r"[^/]*$", 0)
@@ -69,7 +78,7 @@ def manifest(files: DataFrame) -> DataFrame:
                         content_type(name).alias("contentType"))
 
 
-def validate_uploads(files: DataFrame) -> DataFrame:
+def validate_uploads(files: DataFrame, keep=()) -> DataFrame:
     """Accept or reject uploads: ``path, fileName, modificationTime, accepted, reason``.
 
     A path containing '..' is rejected as ``invalid path``.  Among accepted
@@ -78,9 +87,9 @@ def validate_uploads(files: DataFrame) -> DataFrame:
     aggregation (partial per task, so a name uploaded very often does not
     load one task); it is joined back by broadcast when the number of names
     is proven small, else by a shuffle join that adaptive execution splits
-    when skewed.
+    when skewed.  Columns named in ``keep`` are carried along.
     """
-    rows = files.select("path", file_name(F.col("path")).alias("fileName"), "modificationTime")
+    rows = files.select("path", file_name(F.col("path")).alias("fileName"), "modificationTime", *keep)
     bad = F.col("path").contains("..")
     winners = (rows.where(~bad).groupBy("fileName")
                .agg(F.max(F.struct("modificationTime", "path")).alias("_w"))
@@ -88,7 +97,8 @@ def validate_uploads(files: DataFrame) -> DataFrame:
     joined = rows.join(small_side(winners), "fileName", "left")
     accepted = ~bad & (F.col("path") == F.col("_kept_path"))
     reason = F.when(bad, F.lit("invalid path")).when(~accepted, F.lit("replaced"))
-    return joined.select("path", "fileName", "modificationTime", accepted.alias("accepted"), reason.alias("reason"))
+    return joined.select("path", "fileName", "modificationTime", accepted.alias("accepted"), reason.alias("reason"),
+                         *keep)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
