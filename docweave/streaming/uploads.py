@@ -7,15 +7,19 @@ asked for.  Per micro-batch:
 
 1. decode the messages; undecodable ones go to quarantine with their raw
    value (``quarantine/micro_batch=N``);
-2. store the decoded messages under ``store/batch_key=W/micro_batch=N``;
-3. read back every stored message of the windows ``W`` this micro-batch
-   touched (only those partitions are listed), one copy per message;
-4. compute the asked-for outputs of those windows and overwrite their
-   ``batch_key`` partitions; publish their messages the same way.
+2. store the decoded messages under ``store/micro_batch=N`` and the windows
+   they fall in under ``windows/micro_batch=N`` (a small log);
+3. read back every stored message of the windows this micro-batch touched,
+   opening only the store partitions the log names for them, one copy per
+   message;
+4. compute the asked-for outputs of those windows into
+   ``<output>/micro_batch=N`` and publish their messages.
 
 A window is thus always computed from all of its messages, even when they
-arrive over several micro-batches, and replaying micro-batch ``N`` after a
-failure rewrites exactly the partitions it wrote before.  Progress lives in
+arrive over several micro-batches; readers take each window's rows from the
+newest micro-batch that wrote it.  Every write of micro-batch ``N`` replaces
+its own partition, so replaying it after a failure rewrites exactly what it
+wrote before.  Progress lives in
 the stream checkpoint, so a restart continues where the last committed
 micro-batch ended.
 """
@@ -82,32 +86,46 @@ class UploadJob:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of upload messages (the ``foreachBatch`` body)."""
-        decoded = M.decode_uploads(batch).withColumn("batch_key", batch_key(F.col("timestamp")))
-        decoded = decoded.withColumn("micro_batch", F.lit(batch_id).cast("bigint")).persist(StorageLevel.MEMORY_AND_DISK)
+        spark = batch.sparkSession
+        tag = F.lit(batch_id).cast("bigint")
+        decoded = M.decode_uploads(batch).withColumns({"batch_key": batch_key(F.col("timestamp")), "micro_batch": tag})
+        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             overwrite_partitions(decoded.where(~F.col("valid")).select(
                 "partition", "offset", "timestamp", "value", "micro_batch"), self.path("quarantine"), ["micro_batch"])
             valid = decoded.where(F.col("valid")).select(*MESSAGE_KEYS, "fileContent", "micro_batch")
-            overwrite_partitions(valid, self.path("store"), ["batch_key", "micro_batch"])
-            touched = valid.select("batch_key").distinct()
-            listed = [r[0] for r in touched.limit(MAX_LISTED_WINDOWS + 1).collect()]
+            overwrite_partitions(valid, self.path("store"), ["micro_batch"])
+            windows = valid.select("batch_key").distinct().withColumn("micro_batch", tag)
+            overwrite_partitions(windows.coalesce(1), self.path("windows"), ["micro_batch"])
         finally:
             decoded.unpersist()
+        log = spark.read.parquet(self.path("windows"))
+        touched = log.where(F.col("micro_batch") == batch_id).select("batch_key")
+        listed = [r[0] for r in touched.limit(MAX_LISTED_WINDOWS + 1).collect()]
         if not listed:
             return
-        stored = batch.sparkSession.read.parquet(self.path("store"))
-        if len(listed) <= MAX_LISTED_WINDOWS:
-            stored = stored.where(F.col("batch_key").isin(listed))
-        else:
-            stored = stored.join(touched, "batch_key", "left_semi")
-        self.write_windows(stored.dropDuplicates(["partition", "offset"]).drop("micro_batch"))
+        small = len(listed) <= MAX_LISTED_WINDOWS
+        in_touched = F.col("batch_key").isin(listed) if small else None
+        holders = log.where(in_touched) if small else log.join(touched, "batch_key", "left_semi")
+        sources = sorted(r[0] for r in holders.select("micro_batch").distinct().collect())
+        store = self.path("store")
+        stored = spark.read.option("basePath", store).parquet(*[f"{store}/micro_batch={m}" for m in sources])
+        stored = stored.where(in_touched) if small else stored.join(touched, "batch_key", "left_semi")
+        self.write_windows(stored.dropDuplicates(["partition", "offset"]).drop("micro_batch"), batch_id)
 
     # -- the results of whole windows -------------------------------------
 
-    def write_windows(self, messages: DataFrame) -> None:
-        """Compute the asked-for outputs of the windows in ``messages`` and write them."""
+    def write_windows(self, messages: DataFrame, batch_id: int) -> None:
+        """Compute the asked-for outputs of the windows in ``messages`` and write them.
+
+        ``messages`` comes hash-partitioned on (partition, offset) from the
+        deduplication, so the per-message text work needs no further
+        exchange.  Every output goes to its ``micro_batch=batch_id``
+        partition.
+        """
         wanted = set(self.outputs)
-        texts = messages.select(*MESSAGE_KEYS, F.col("fileContent").alias("text")).repartition("partition", "offset")
+        self._batch_id = batch_id
+        texts = messages.select(*MESSAGE_KEYS, F.col("fileContent").alias("text"))
         cached = []
         try:
             if wanted & {"top_words", "sentence_lemmas", "document_stats"} or self.sentence_table_key:
@@ -138,8 +156,9 @@ class UploadJob:
                 df.unpersist()
 
     def _emit(self, output: str, rows: DataFrame, key=None, value=None) -> None:
-        """Overwrite the output's window partitions, then publish its messages."""
-        overwrite_partitions(rows, self.path(output), ["batch_key"])
+        """Write the output's rows of the touched windows, then publish its messages."""
+        tag = F.lit(self._batch_id).cast("bigint").alias("micro_batch")
+        overwrite_partitions(rows.select("*", tag), self.path(output), ["micro_batch"])
         if key is None:
             return
         messages = rows.select("batch_key", key.cast("string").alias("key"), value.alias("value"))
@@ -151,8 +170,8 @@ class UploadJob:
         topic = messages.select(
             "key", "value", F.lit(TOPICS[output]).alias("topic"), F.lit(None).cast("int").alias("partition"),
             F.lit(None).cast("bigint").alias("offset"), key_start(F.col("batch_key")).alias("timestamp"),
-            F.lit(0).alias("timestampType"), "batch_key")
-        overwrite_partitions(topic, self.path(f"topics/{TOPICS[output]}"), ["batch_key"])
+            F.lit(0).alias("timestampType"), tag)
+        overwrite_partitions(topic, self.path(f"topics/{TOPICS[output]}"), ["micro_batch"])
 
     def _upsert_sentences(self, lemmas: DataFrame) -> None:
         rows = keyed.sentence_rows(lemmas).select(
@@ -206,14 +225,22 @@ OUTPUT_SCHEMAS = {
 
 
 def read_output(job: UploadJob, output: str) -> DataFrame:
-    """The rows an output holds for all windows so far."""
-    return read_or_empty(job.stop.sparkSession, job.path(output), OUTPUT_SCHEMAS[output])
+    """The rows an output holds for all windows so far.
+
+    A window recomputed by a later micro-batch has rows in several
+    ``micro_batch`` partitions; the newest is its result.  The newest
+    micro-batch per window is one small aggregate, semi-joined back.
+    """
+    spark = job.stop.sparkSession
+    rows = read_or_empty(spark, job.path(output), OUTPUT_SCHEMAS[output] + ", micro_batch bigint")
+    newest = rows.groupBy("batch_key").agg(F.max("micro_batch").alias("micro_batch"))
+    return rows.join(newest, ["batch_key", "micro_batch"], "left_semi").drop("micro_batch")
 
 
 def fan_out_summary(job: UploadJob) -> DataFrame:
     """Per window with a decoded message and per output, the number of rows written."""
     spark = job.stop.sparkSession
-    windows = read_or_empty(spark, job.path("store"), "batch_key bigint").select("batch_key").distinct()
+    windows = read_or_empty(spark, job.path("windows"), "batch_key bigint").select("batch_key").distinct()
     slots = windows.select("batch_key", F.explode(F.array(*[F.lit(o) for o in job.outputs])).alias("output"))
     counts = None
     for output in job.outputs:
