@@ -164,6 +164,26 @@ def lemmatize(word_sets: DataFrame, lexicon: DataFrame, dictionary: DataFrame,
     )
 
 
+def sentence_lemma_rows(docs: DataFrame, stop: DataFrame, lexicon: DataFrame, dictionary: DataFrame,
+                        keys: Sequence[str] = DOC_KEYS) -> DataFrame:
+    """One row per distinct lemma of each distinct sentence: ``keys, pos, word``.
+
+    The same lemmas as :func:`lemmatize`, without building the per-sentence
+    arrays: words are exploded once, stop words removed by a broadcast
+    anti-join, tags and lemmas looked up, and the (sentence, lemma) pairs
+    made distinct.  With ``docs`` partitioned on the key (see
+    :func:`by_document`) none of these steps exchanges data.
+    """
+    rows = distinct_sentence_rows(docs, keys)
+    words = rows.select(*keys, "pos",
+                        F.explode(F.array_distinct(F.transform(T.tokens(F.col("sentence")), lambda t: F.lower(t))))
+                        .alias("word"))
+    kept = words.join(small_side(stop.select("word").distinct()), "word", "left_anti")
+    tagged = kept.join(small_side(tag_lookup(lexicon)), "word", "left")
+    lemmas = tagged.join(small_side(lemma_lookup(dictionary)), ["word", "tag"], "left")
+    return lemmas.select(*keys, "pos", F.coalesce("lemma", "word").alias("word")).distinct()
+
+
 def annotate_documents(docs: DataFrame, dictionary: DataFrame, keys: Sequence[str] = DOC_KEYS) -> DataFrame:
     """Document to lemma per token in one pass, order and stop words kept.
 

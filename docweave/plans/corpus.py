@@ -106,7 +106,9 @@ def annotate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per lemma, the number of distinct sentences containing it."""
-    return analytics.word_count(lemma_sets(spark, data_dir))
+    pairs = nlp.sentence_lemma_rows(documents(spark, data_dir), stop_words(spark, data_dir),
+                                    read_table(spark, data_dir, "tag_lexicon"), read_table(spark, data_dir, "lemma_dict"))
+    return pairs.groupBy("word").agg(F.count("*").alias("count"))
 
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
