@@ -68,9 +68,14 @@ def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",",
             .option("header", header).csv(path))
 
 
-def read_delimited_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Read delimited files with a header row and inferred column types."""
-    return spark.read.option("sep", sep).option("header", True).option("inferSchema", True).csv(path)
+def read_delimited_inferred(spark: SparkSession, path: str, sep: str = ",", sampling_ratio: float = 1.0) -> DataFrame:
+    """Read delimited files with a header row and inferred column types.
+
+    Inference is a pass of its own over the files; on large inputs a
+    ``sampling_ratio`` below 1 reads only that share of the rows for it.
+    """
+    return (spark.read.option("sep", sep).option("header", True).option("inferSchema", True)
+            .option("samplingRatio", sampling_ratio).csv(path))
 
 
 def export_csv(df: DataFrame, path: str, sep: str = ";") -> None:

@@ -9,6 +9,7 @@ such a DataFrame, so they work the same on a live folder
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,3 +141,30 @@ def export_texts(docs: DataFrame, folder: str, name_col: str = "fileName", text_
     rows = docs.where(safe_export_name(F.col(name_col))).select(
         F.concat(F.col(name_col), F.lit(".txt")).alias("name"), F.col(text_col).alias("text"))
     return rows.mapInPandas(write, "name string, bytes bigint")
+
+
+def extract_texts(files: DataFrame, extractor: Callable[[bytes], str] | None = None) -> DataFrame:
+    """``path, fileName, fileContent, error`` of each file, by ``extractor`` inside the tasks.
+
+    Without an extractor the bytes are decoded as UTF-8 with invalid
+    sequences replaced, a stand-in for a real parser (a PDF library, say),
+    which must be installed on the executors.
+    """
+    def run(batches):
+        import pandas as pd
+
+        decode = extractor or (lambda data: data.decode("utf-8", errors="replace"))
+        for batch in batches:
+            texts, errors = [], []
+            for content in batch["content"]:
+                try:
+                    texts.append(decode(bytes(content)))
+                    errors.append(None)
+                except Exception as failure:
+                    texts.append(None)
+                    errors.append(f"{type(failure).__name__}: {failure}")
+            yield pd.DataFrame({"path": batch["path"], "fileName": batch["fileName"],
+                                "fileContent": texts, "error": errors})
+
+    return files.select("path", "fileName", "content").mapInPandas(
+        run, "path string, fileName string, fileContent string, error string")

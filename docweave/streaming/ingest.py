@@ -38,33 +38,6 @@ DOCUMENT_SCHEMA = ("fileName string, size bigint, fileContent string, uuid strin
 UPLOAD_TOPIC = "file-upload"
 
 
-def extract_texts(files: DataFrame, extractor: Callable[[bytes], str] | None = None) -> DataFrame:
-    """``path, fileName, fileContent, error`` of each file, by ``extractor`` inside the tasks.
-
-    Without an extractor the bytes are decoded as UTF-8 with invalid
-    sequences replaced, a stand-in for a real parser (a PDF library, say),
-    which must be installed on the executors.
-    """
-    def run(batches):
-        import pandas as pd
-
-        decode = extractor or (lambda data: data.decode("utf-8", errors="replace"))
-        for batch in batches:
-            texts, errors = [], []
-            for content in batch["content"]:
-                try:
-                    texts.append(decode(bytes(content)))
-                    errors.append(None)
-                except Exception as failure:
-                    texts.append(None)
-                    errors.append(f"{type(failure).__name__}: {failure}")
-            yield pd.DataFrame({"path": batch["path"], "fileName": batch["fileName"],
-                                "fileContent": texts, "error": errors})
-
-    return files.select("path", "fileName", "content").mapInPandas(
-        run, "path string, fileName string, fileContent string, error string")
-
-
 @dataclass
 class IngestJob:
     """Settings of one ingest job; ``root`` is its folder on shared storage."""
@@ -99,7 +72,7 @@ class IngestJob:
                 self._publish(texts, tag)
             finally:
                 texts.unpersist()
-            overwrite_partitions(extract_texts(accepted.where(~is_text), self.extractor).select("*", tag),
+            overwrite_partitions(FS.extract_texts(accepted.where(~is_text), self.extractor).select("*", tag),
                                  self.path("extracted"), ["micro_batch"])
         finally:
             checked.unpersist()

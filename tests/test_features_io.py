@@ -144,3 +144,25 @@ def test_plans_keep_python_out(spark, name):
     fn = getattr(delimited if name == "dedupe_records" else job, name)
     plan = fn(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_binary_extraction_keeps_errors_per_file(spark):
+    d = data_dir("sf0.001")
+    stored = {r.path: bytes(r.content) for r in read_table(spark, d, "stored_files").collect()}
+    got = files.binary_text_extract(spark, d).collect()
+    assert got and all(not r.fileName.lower().endswith((".txt", ".md")) for r in got)
+    for r in got:
+        assert r.error is None and r.fileContent == stored[r.path].decode("utf-8", errors="replace")
+
+    def picky(data: bytes) -> str:
+        if data[:4] != b"%PDF":
+            raise ValueError("not a PDF")
+        return data.decode("latin-1")
+
+    checked = files.binary_text_extract(spark, d, picky).collect()
+    assert {r.path for r in checked} == {r.path for r in got}
+    for r in checked:
+        if stored[r.path][:4] == b"%PDF":
+            assert r.error is None and r.fileContent == stored[r.path].decode("latin-1")
+        else:
+            assert r.fileContent is None and r.error == "ValueError: not a PDF"
