@@ -189,12 +189,20 @@ def annotate_documents(docs: DataFrame, dictionary: DataFrame, keys: Sequence[st
 
     Sentences (with repeats), tokens, letter-only normalising, then a lookup
     by word alone.  ``seq`` numbers the surviving tokens of a document over
-    all its sentences.  Returns ``keys, seq, token, lemma``.
+    all its sentences: each sentence's first number is the running sum of
+    the surviving tokens of the sentences before it (a window over sentence
+    rows, not token rows), and each token adds its place in the sentence, so
+    no task ever sorts the tokens of a whole document.  Returns
+    ``keys, seq, token, lemma``.
     """
-    normalized = normalize_tokens(tokenize(split_sentences(docs, keys), keys), keys)
-    lowered = normalized.withColumn("word", F.lower("token"))
+    sentence_rows = split_sentences(docs, keys)
+    kept = sentence_rows.select(*keys, "pos", F.filter(
+        F.transform(T.tokens(F.col("sentence")), lambda t: T.letters_only(t)), lambda t: t != "").alias("toks"))
+    earlier = Window.partitionBy(*keys).orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    numbered = kept.withColumn("start", F.coalesce(F.sum(F.size("toks")).over(earlier), F.lit(0)))
+    tokens = numbered.select(*keys, "start", F.posexplode("toks").alias("i", "token"))
+    lowered = tokens.withColumn("word", F.lower("token"))
     looked_up = lowered.join(small_side(word_lemma_lookup(dictionary)), "word", "left")
-    order = Window.partitionBy(*keys).orderBy("pos", "tok")
     return looked_up.select(
-        *keys, (F.row_number().over(order) - 1).cast("int").alias("seq"), "token",
+        *keys, (F.col("start") + F.col("i")).cast("int").alias("seq"), "token",
         F.coalesce("lemma", "word").alias("lemma"))
