@@ -147,8 +147,13 @@ def raw_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _lower_sql(expr: str) -> str:
-    """DuckDB lower-casing with the final-sigma rule that Spark (Java) applies."""
-    return f"regexp_replace(lower({expr}), '(\\p{{L}})σ([^\\p{{L}}]|$)', '\\1ς\\2', 'g')"
+    """DuckDB lower-casing with the two full-Unicode rules Spark (Java) applies.
+
+    Capital I with dot above lowers to 'i' plus U+0307, and a sigma that
+    ends a word lowers to the final form.
+    """
+    dotted = f"replace({expr}, 'İ', 'i\u0307')"
+    return f"regexp_replace(lower({dotted}), '(\\p{{L}})σ([^\\p{{L}}]|$)', '\\1ς\\2', 'g')"
 
 
 # Views: documents, stop_lists, tag_lexicon, lemma_dict.

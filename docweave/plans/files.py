@@ -36,11 +36,7 @@ def text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_path(spark, "text-export")
     listing = new_work_path(spark, "text-export-listing")
     FS.export_texts(latest, folder).write.parquet(listing)
-    written = spark.read.parquet(listing)
-    stored = FS.read_binary_files(spark, folder).select(
-        FS.file_name(F.col("path")).alias("name"), FS.utf8_text(F.col("content")).alias("content"))
-    return written.join(stored, "name", "left").select(
-        "name", F.when(F.col("bytes") == 0, F.lit("")).otherwise(F.col("content")).alias("content"))
+    return FS.read_exported_texts(spark.read.parquet(listing), folder)
 
 
 def binary_text_extract(spark: SparkSession, data_dir: str, extractor=None) -> DataFrame:
@@ -77,16 +73,16 @@ FROM (SELECT *, regexp_extract(path, '[^/]*$', 0) AS name FROM stored_files)
 VALIDATE_UPLOADS_SQL = """
 WITH f AS (SELECT path, regexp_extract(path, '[^/]*$', 0) AS fileName, modificationTime,
                   contains(path, '..') AS bad FROM stored_files),
-w AS (SELECT fileName, arg_max(path, (modificationTime, path)) AS kept FROM f WHERE NOT bad GROUP BY fileName)
+w AS (SELECT fileName, arg_max_null(path, (modificationTime, path)) AS kept FROM f WHERE NOT bad GROUP BY fileName)
 SELECT path, f.fileName, modificationTime, (NOT bad AND path = kept) AS accepted,
        CASE WHEN bad THEN 'invalid path' WHEN path <> kept THEN 'replaced' END AS reason
 FROM f LEFT JOIN w USING (fileName)
 """
 
 TEXT_EXPORT_SQL = """
-SELECT fileName || '.txt' AS name, coalesce(arg_max(fileContent, write_seq), '') AS content
+SELECT fileName || '.txt' AS name, coalesce(arg_max_null(fileContent, write_seq), '') AS content
 FROM document_writes
-WHERE fileName <> '' AND NOT contains(fileName, '/') AND NOT contains(fileName, '..')
+WHERE NOT contains(fileName, '/') AND NOT contains(fileName, '..')
 GROUP BY fileName
 """
 

@@ -136,7 +136,7 @@ ok AS (
   SELECT to_timestamp(floor(epoch_us("timestamp") / 30000000) * 30) AS batch_start, key AS word,
          CAST(trim(value) AS BIGINT) AS count, "timestamp", "partition", "offset"
   FROM v WHERE key IS NOT NULL AND regexp_full_match(trim(value), '[0-9]+') AND TRY_CAST(trim(value) AS BIGINT) IS NOT NULL)
-SELECT batch_start, word, arg_max(count, ("timestamp", "partition", "offset")) AS count
+SELECT batch_start, word, arg_max_null(count, ("timestamp", "partition", "offset")) AS count
 FROM ok WHERE batch_start = (SELECT max(batch_start) FROM ok)
 GROUP BY batch_start, word
 """

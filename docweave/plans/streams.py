@@ -219,8 +219,8 @@ s AS (SELECT u.fileName, l.sentence, l.words, CAST(len(l.words) AS INTEGER) AS t
              CAST(length(l.sentence) AS INTEGER) AS sentenceLength, u."timestamp", u."partition", u."offset", l.pos
       FROM ({corpus.LEMMATIZE_SQL}) l JOIN u USING (doc_id))
 SELECT fileName, totalStems, sentenceLength,
-       arg_max(sentence, ("timestamp", "partition", "offset", pos)) AS sentence,
-       arg_max(words, ("timestamp", "partition", "offset", pos)) AS wordArray
+       arg_max_null(sentence, ("timestamp", "partition", "offset", pos)) AS sentence,
+       arg_max_null(words, ("timestamp", "partition", "offset", pos)) AS wordArray
 FROM s GROUP BY fileName, totalStems, sentenceLength
 """
 
@@ -256,7 +256,7 @@ WHERE coalesce(json_type(value) = 'OBJECT' AND json_type(value, '$.fileName') =
 
 STATS_CHART_FEED_SQL = f"""
 WITH h AS (SELECT *, to_timestamp(floor(epoch_us(received_at) / 30000000) * 30) AS b FROM ({STATS_HISTORY_SQL})),
-l AS (SELECT fileName, arg_max(totalSentences, (received_at, "partition", "offset")) AS totalSentences
+l AS (SELECT fileName, arg_max_null(totalSentences, (received_at, "partition", "offset")) AS totalSentences
       FROM h WHERE b = (SELECT max(b) FROM h) GROUP BY fileName),
 t AS (SELECT * FROM l ORDER BY totalSentences DESC, fileName LIMIT 10)
 SELECT coalesce(list(fileName ORDER BY totalSentences DESC, fileName), []::VARCHAR[]) AS sLabel,

@@ -133,7 +133,7 @@ def document_tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DOCUMENT_UPSERT_SQL = """
-SELECT fileName, size, arg_max(fileContent, write_seq) AS fileContent, arg_max(uuid, write_seq) AS uuid,
+SELECT fileName, size, arg_max_null(fileContent, write_seq) AS fileContent, arg_max_null(uuid, write_seq) AS uuid,
        max(write_seq) AS write_seq
 FROM document_writes GROUP BY fileName, size
 """
@@ -155,8 +155,8 @@ WHERE coalesce(json_type(value) = 'OBJECT' AND json_type(value, '$.fileName') =
 
 SENTENCE_UPSERT_SQL = f"""
 SELECT fileName, totalStems, sentenceLength,
-       arg_max(sentence, ("timestamp", "partition", "offset")) AS sentence,
-       arg_max(words, ("timestamp", "partition", "offset")) AS wordArray
+       arg_max_null(sentence, ("timestamp", "partition", "offset")) AS sentence,
+       arg_max_null(words, ("timestamp", "partition", "offset")) AS wordArray
 FROM (SELECT *, CAST(len(words) AS INTEGER) AS totalStems, CAST(length(sentence) AS INTEGER) AS sentenceLength
       FROM ({SENTENCE_MESSAGES_SQL}))
 GROUP BY fileName, totalStems, sentenceLength

@@ -109,7 +109,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def safe_export_name(name: Column) -> Column:
     """True for names that stay inside the export folder (no '/' and no '..')."""
-    return name.isNotNull() & (name != "") & ~name.contains("/") & ~name.contains("..")
+    return name.isNotNull() & ~name.contains("/") & ~name.contains("..")
 
 
 def export_texts(docs: DataFrame, folder: str, name_col: str = "fileName", text_col: str = "fileContent") -> DataFrame:
@@ -143,6 +143,29 @@ def export_texts(docs: DataFrame, folder: str, name_col: str = "fileName", text_
     return rows.mapInPandas(write, "name string, bytes bigint")
 
 
+def read_exported_texts(listing: DataFrame, folder: str) -> DataFrame:
+    """``name, content`` of the files named in ``listing``, read by name inside the tasks.
+
+    Reading by name (not by listing the folder) also finds files whose
+    names start with '.' or '_', which Spark's file sources skip.
+    """
+    root = folder.rstrip("/")
+
+    def read(batches):
+        import pandas as pd
+        from pyarrow import fs
+
+        filesystem, base = fs.FileSystem.from_uri(root if "://" in root else "file://" + os.path.abspath(root))
+        for batch in batches:
+            texts = []
+            for name in batch["name"]:
+                with filesystem.open_input_stream(f"{base}/{name}") as source:
+                    texts.append(source.read().decode("utf-8", errors="replace"))
+            yield pd.DataFrame({"name": batch["name"], "content": texts})
+
+    return listing.select("name").mapInPandas(read, "name string, content string")
+
+
 def extract_texts(files: DataFrame, extractor: Callable[[bytes], str] | None = None) -> DataFrame:
     """``path, fileName, fileContent, error`` of each file, by ``extractor`` inside the tasks.
 
