@@ -14,8 +14,13 @@ from pyspark.sql import SparkSession
 
 # Settings a job on a large cluster should run with: adaptive execution
 # (coalescing small shuffle partitions, splitting skewed join partitions),
-# UTC session time and Arrow transfer for the few Python helpers.
+# UTC session time, Arrow transfer for the few Python helpers, and the
+# RocksDB state store, which keeps the large state of the word index and of
+# replay detection on local disk instead of the executor heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
