@@ -8,6 +8,7 @@ the library never falls back to a machine-local folder on its own.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,12 +46,18 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     The session setting wins; a checkpoint folder set on the SparkContext
-    is accepted as well.  Without either the job cannot keep state safely,
-    so it stops with an error instead of guessing a local path.
+    is accepted as well.  A session in local mode without either runs on
+    one machine, whose disk every executor shares, so it gets a fresh
+    folder of its own.  On a cluster the job cannot keep state safely
+    without a shared folder, so it stops with an error instead of guessing
+    a local path.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="docweave-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
