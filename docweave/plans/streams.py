@@ -88,8 +88,7 @@ def stream_raw_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sentence_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentence table kept from the upload stream under (fileName, totalStems, sentenceLength)."""
     job = upload_job(spark, data_dir, [], sentence_table_key=uploads.SENTENCE_TABLE_KEY)
-    return job.sentence_table.read(schema=SENTENCE_TABLE_SCHEMA).select(
-        "fileName", "totalStems", "sentenceLength", "sentence", "wordArray")
+    return job.sentence_table.read().select("fileName", "totalStems", "sentenceLength", "sentence", "wordArray")
 
 
 SENTENCE_TABLE_SCHEMA = ("fileName string, totalStems int, sentenceLength int, sentence string, "

@@ -8,8 +8,8 @@ length, content):
 2. text files (``.txt``, ``.md``) are decoded as UTF-8; other files go to
    the extractor, a plain Python function from bytes to text run inside the
    tasks by ``mapInPandas``, whose failures are kept per file;
-3. upsert the document table (one row per name: the newest upload) as a new
-   table version;
+3. log the text files in the document table (one row per name on read: the
+   newest upload), see :mod:`docweave.streaming.changelog`;
 4. publish one upload message per text file: key = the upload time, value =
    JSON of name and content.
 
@@ -27,11 +27,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docweave.operators import keyed
-from docweave.plans.storage import VersionedTable
 from docweave.sources import files as FS
 from docweave.sources import messages as M
 from docweave.streaming.batches import overwrite_partitions
+from docweave.streaming.changelog import ChangeLog
 
 DOCUMENT_SCHEMA = ("fileName string, size bigint, fileContent string, uuid string, "
                    "modificationTime timestamp, path string")
@@ -51,8 +50,9 @@ class IngestJob:
         return f"{self.root.rstrip('/')}/{name}"
 
     @property
-    def documents(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.path("documents"))
+    def documents(self) -> ChangeLog:
+        """The document table: one row per name, the newest upload."""
+        return ChangeLog(self.spark, self.path("documents"), ["fileName"], ["modificationTime", "path"], DOCUMENT_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of new files (the ``foreachBatch`` body)."""
@@ -68,7 +68,7 @@ class IngestJob:
                 "fileName", F.col("length").alias("size"), FS.utf8_text(F.col("content")).alias("fileContent"),
                 F.expr("uuid()").alias("uuid"), "modificationTime", "path").persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                self._upsert(texts)
+                self.documents.write(texts, batch_id)
                 self._publish(texts, tag)
             finally:
                 texts.unpersist()
@@ -77,11 +77,6 @@ class IngestJob:
         finally:
             checked.unpersist()
 
-    def _upsert(self, texts: DataFrame) -> None:
-        current = self.documents.read(schema=DOCUMENT_SCHEMA)
-        merged = keyed.last_write_wins(current.unionByName(texts), ["fileName"], ["modificationTime", "path"])
-        self.documents.write(merged)
-
     def _publish(self, texts: DataFrame, tag) -> None:
         messages = M.upload_messages(texts, "modificationTime")
         if self.publish_format == "kafka":
@@ -91,7 +86,7 @@ class IngestJob:
 
     def document_rows(self) -> DataFrame:
         """The document table with the upload message key of each row."""
-        table = self.documents.read(schema=DOCUMENT_SCHEMA)
+        table = self.documents.read()
         key = M.upload_messages(table, "modificationTime", keep=("fileName", "size", "fileContent"))
         return key.select("fileName", "size", "fileContent", "key")
 

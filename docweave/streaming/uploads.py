@@ -35,13 +35,17 @@ from pyspark.sql import functions as F
 
 from docweave.functions import text as T
 from docweave.operators import keyed, nlp
-from docweave.plans.storage import VersionedTable, read_or_empty
+from docweave.plans.storage import read_or_empty
+from docweave.streaming.changelog import ChangeLog
 from docweave.sources import messages as M
 from docweave.streaming.batches import batch_key, key_start, overwrite_partitions
 
 OUTPUTS = ("top_words", "sentence_lemmas", "document_stats", "raw_word_count")
 FAN_OUT_OUTPUTS = ("top_words", "sentence_lemmas", "document_stats")
 SENTENCE_TABLE_KEY = ("fileName", "totalStems", "sentenceLength")
+SENTENCE_ORDER = ("timestamp", "partition", "offset", "pos")
+SENTENCE_TABLE_SCHEMA = ("fileName string, totalStems int, sentenceLength int, sentence string, "
+                         "wordArray array<string>, timestamp timestamp, partition int, offset bigint, pos int")
 
 # Up to this many touched windows are named in the store filter, so only
 # their partitions are listed and read; beyond it (a backfill spanning many
@@ -79,8 +83,9 @@ class UploadJob:
         return f"{self.root.rstrip('/')}/{name}"
 
     @property
-    def sentence_table(self) -> VersionedTable:
-        return VersionedTable(self.stop.sparkSession, self.path("sentence_table"))
+    def sentence_table(self) -> ChangeLog:
+        key = self.sentence_table_key or SENTENCE_TABLE_KEY
+        return ChangeLog(self.stop.sparkSession, self.path("sentence_table"), key, SENTENCE_ORDER, SENTENCE_TABLE_SCHEMA)
 
     # -- one micro-batch ---------------------------------------------------
 
@@ -174,10 +179,8 @@ class UploadJob:
         overwrite_partitions(topic, self.path(f"topics/{TOPICS[output]}"), ["micro_batch"])
 
     def _upsert_sentences(self, lemmas: DataFrame) -> None:
-        rows = keyed.sentence_rows(lemmas).select(
-            "fileName", "totalStems", "sentenceLength", "sentence", "wordArray", "timestamp", "partition", "offset", "pos")
-        keyed.upsert(self.sentence_table, rows, list(self.sentence_table_key),
-                     ["timestamp", "partition", "offset", "pos"])
+        """Log this micro-batch's sentence rows; the table merges them on read."""
+        self.sentence_table.write(keyed.sentence_rows(lemmas), self._batch_id)
 
 
 def window_top_words(lemmas: DataFrame, k: int) -> DataFrame:

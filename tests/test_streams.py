@@ -197,3 +197,24 @@ def test_ingest_equals_batch_composition(spark):
         F.date_format("modificationTime", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("key"))
     assert rows_of(got) == rows_of(expected)
     assert got.count() > 0
+
+
+def test_change_log_merges_on_read_and_compacts(spark, scratch):
+    from docweave.streaming.changelog import ChangeLog
+
+    schema = "name string, value string, seq bigint"
+    log = ChangeLog(spark, f"{scratch}/table", ["name"], ["seq"], schema)
+
+    def batch(rows):
+        return spark.createDataFrame(rows, schema)
+
+    log.write(batch([("a", "one", 1), ("b", "one", 2)]), 0)
+    log.write(batch([("a", "two", 3)]), 1)
+    log.write(batch([("a", "two", 3)]), 1)
+    assert sorted(map(tuple, log.read().collect())) == [("a", "two", 3), ("b", "one", 2)]
+    log.compact()
+    log.write(batch([("b", "three", 4), ("c", "one", 5)]), 2)
+    assert sorted(map(tuple, log.read().collect())) == [("a", "two", 3), ("b", "three", 4), ("c", "one", 5)]
+    log.compact()
+    assert sorted(map(tuple, log.read().collect())) == [("a", "two", 3), ("b", "three", 4), ("c", "one", 5)]
+    assert log.read().where(F.col("name") == "b").count() == 1
