@@ -82,16 +82,22 @@ def sentence_lookup(spark: SparkSession, data_dir: str, name: str = "team-handbo
 
 def feed_append_ids(spark: SparkSession, data_dir: str,
                     cutoff: dt.datetime = dt.datetime(2026, 2, 28, tzinfo=UTC)) -> DataFrame:
-    """Append the feeds posted from ``cutoff`` on to the feed table with new ids."""
+    """Append the feeds posted from ``cutoff`` on to the feed table with new ids.
+
+    The feeds posted before ``cutoff`` are the stored table; the later ones
+    arrive without ids, get ``m + 1, m + 2, ...`` (m the greatest stored
+    id) in (posted_at, feed_id) order, and are appended.  The rows returned
+    are the appended ones, read back from the table.
+    """
     feeds = S.read_table(spark, data_dir, "feeds")
-    stored = feeds.where(F.col("posted_at") < F.lit(cutoff))
+    path = new_work_path(spark, "feeds")
+    S.append_to_folder(feeds.where(F.col("posted_at") < F.lit(cutoff)), path)
+    highest = spark.read.parquet(path).agg(F.max("feed_id")).first()[0] or 0
     arriving = feeds.where(F.col("posted_at") >= F.lit(cutoff))
-    highest = stored.agg(F.max("feed_id")).first()[0] or 0
     numbered = keyed.assign_ids(arriving, highest, [F.col("posted_at").asc(), F.col("feed_id").asc()], "new_id")
-    appended = numbered.drop("feed_id").withColumnRenamed("new_id", "feed_id").select(*feeds.columns)
-    path = new_work_path(spark, "feeds")
-    S.append_to_folder(appended, path)
-    return spark.read.parquet(path).select("feed_id", "feedContent", "category")
+    S.append_to_folder(numbered.drop("feed_id").withColumnRenamed("new_id", "feed_id").select(*feeds.columns), path)
+    table = spark.read.parquet(path)
+    return table.where(F.col("feed_id") > highest).select("feed_id", "feedContent", "category")
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
