@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm import packing, records, sharding
+from docweave.llm import packing, records, sharding, simhash
 from docweave.llm.tokens import tokenizer_path
 from docweave.plans.session import new_work_path
 from docweave.sources.tables import read_table
@@ -35,3 +35,9 @@ def token_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records.write_records(read_table(spark, data_dir, "documents"), tokenizer_path(), folder)
     found = records.read_records(records.read_index(spark, folder), folder)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and the group of near duplicates that it belongs to."""
+    groups = simhash.near_groups(read_table(spark, data_dir, "documents"), new_work_path(spark, "fingerprints"))
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
