@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_CUT = re.compile("[ \n]")
 BLOCK_BYTES = 4 << 20
 
 
@@ -31,3 +33,15 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             last = min(max(last, first + 1), batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
+
+
+def text_slices(text: str, size: int = 1 << 20) -> Iterator[str]:
+    """``text`` in slices of about ``size`` characters, cut only before spaces and line feeds."""
+    first = 0
+    while len(text) - first > size:
+        cut = _CUT.search(text, first + size)
+        if cut is None:
+            break
+        yield text[first: cut.start()]
+        first = cut.start()
+    yield text[first:]

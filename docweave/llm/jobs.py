@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm import packing, records, sharding, simhash
+from docweave.llm import language, packing, records, sharding, simhash, substrings
 from docweave.llm.tokens import tokenizer_path
 from docweave.plans.session import new_work_path
 from docweave.sources.tables import read_table
@@ -41,3 +41,18 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near duplicates that it belongs to."""
     groups = simhash.near_groups(read_table(spark, data_dir, "documents"), new_work_path(spark, "fingerprints"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes or more that occur elsewhere too."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = substrings.cut_repeats(docs, new_work_path(spark, "repeats"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones; the rest is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    profiles = language.learn_profiles(docs.where(~held_out & F.col("doc_id").isNotNull()))
+    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), profiles).drop("text")

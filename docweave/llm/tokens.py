@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
 
+from docweave.llm.buffers import text_slices
+
 END_ID = 2
 #: Words, and parts of words, whose ids one task remembers before it starts afresh.
 MEMORY_WORDS = 1_000_000
@@ -24,7 +25,6 @@ _WORD = re.compile("[^\t-\r \x85\xa0  -     　]+")
 # Words of these characters are cut here; the library itself cuts all others.
 _LATIN = re.compile(r"[!-;=-~¡-ÿ]+")
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|[^a-zªµºß-öø-ÿ0-9²³¹¼-¾]+")
-_CUT = re.compile("[ \n]")
 _WORD_END = "</w>"
 
 
@@ -33,18 +33,6 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _slices(text: str, size: int = 1 << 20) -> Iterator[str]:
-    """``text`` in slices of about ``size`` characters, cut only at spaces and line feeds."""
-    first = 0
-    while len(text) - first > size:
-        cut = _CUT.search(text, first + size)
-        if cut is None:
-            break
-        yield text[first: cut.start()]
-        first = cut.start()
-    yield text[first:] if first else text
-
-
 class WordEncoder:
     """Encodes texts to little-endian unsigned 16-bit ids."""
 
@@ -87,7 +75,7 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of one whole text; null has none."""
-        return np.frombuffer(b"".join(map(self._encode, _slices(text or ""))), np.uint16)
+        return np.frombuffer(b"".join(map(self._encode, text_slices(text or ""))), np.uint16)
 
     def _encode(self, text: str) -> bytes:
         words = _WORD.findall(text) if _EXTRA_SPACES.search(text) else text.split()
