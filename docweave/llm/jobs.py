@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm import language, packing, records, sharding, simhash, substrings
+from docweave.llm import decontamination, language, links, neighbours, packing, records, sharding, simhash, substrings
 from docweave.llm.tokens import tokenizer_path
 from docweave.plans.session import new_work_path
 from docweave.sources.tables import read_table
 
 SHARDS = 24
+URL_RULES = (links.Rule("allow", "org/"), links.Rule("block", "example.org/es/"), links.Rule("block", "example.org/en/1"),
+             links.Rule("allow", "com/fr/"), links.Rule("block", "com/de/"))
 
 
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +58,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     profiles = language.learn_profiles(docs.where(~held_out & F.col("doc_id").isNotNull()))
     return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), profiles).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents contain, with the share of each item's shingles found."""
+    found = decontamination.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "item_id", "containment")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding, found with the k-means tree."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return neighbours.search(vectors, F.col("vec_id") % 100 == 0, new_work_path(spark, "neighbours"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by rule or else by the links of its host."""
+    judged = links.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")

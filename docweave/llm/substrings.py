@@ -28,7 +28,7 @@ _NO_ID = -(1 << 63)
 RUNS = "_doc long, _hash long, start int, windows int, bucket long, context long"
 
 
-def _refine(first: np.ndarray, later: np.ndarray) -> np.ndarray:
+def refine(first: np.ndarray, later: np.ndarray) -> np.ndarray:
     """Identifiers of strings from those of a first part and a later one."""
     mixed = first * np.uint64(0x9E3779B97F4A7C15)
     mixed += later
@@ -44,7 +44,7 @@ def string_ids(data: np.ndarray, length: int, short: int = _GRAM) -> tuple[np.nd
     shorts = ids
     while size < length:
         step = min(size, length - size)
-        ids = _refine(ids[:-step], ids[step:]) if len(ids) > step else ids[:0]
+        ids = refine(ids[:-step], ids[step:]) if len(ids) > step else ids[:0]
         size += step
         if size == short:
             shorts = ids
@@ -74,7 +74,7 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) ->
         starts = np.flatnonzero(change)
         ends = np.append(starts[1:], len(ids)) - 1
         starts, ends = starts[inside[starts]], ends[inside[starts]]
-        context = _refine(_refine(ids[starts], ids[ends]), (ends - starts).astype(np.uint64))
+        context = refine(refine(ids[starts], ids[ends]), (ends - starts).astype(np.uint64))
         yield first + starts, ends - starts + 1, least[starts] >> np.uint64(_PLACE_BITS), context
 
 
