@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docweave.llm.buffers import text_blocks, text_slices
+from docweave.llm.keys import keyed
 from docweave.llm.substrings import refine
 
 SHINGLE_WORDS = 5
@@ -33,7 +34,7 @@ MEMORY_WORDS = 500_000
 _NOT_WORD = re.compile(r"[\W_]+")
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 63, HASHES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _FILTER_BITS = 20
-MATCHES = "doc_id long, text_hash long, item_id long, containment double"
+MATCHES = "_doc long, _hash long, doc_id long, item_id long, containment double"
 
 
 class Shingler:
@@ -113,7 +114,7 @@ class Items:
 
 
 def find_items(docs: DataFrame, items: DataFrame, shingle: int = SHINGLE_WORDS, least: float = CONTAINMENT) -> DataFrame:
-    """``doc_id, text_hash, item_id, containment``: the items of which a document holds ``least`` of the shingles or more.
+    """``doc_id, item_id, containment``, and the document's ``_doc, _hash``: the items of which it holds ``least`` of the shingles or more.
 
     ``docs`` has ``doc_id, text`` and ``items`` has ``item_id, text``.  Only
     a bounded part of the items is sent to the tasks at a time, with one pass
@@ -124,11 +125,11 @@ def find_items(docs: DataFrame, items: DataFrame, shingle: int = SHINGLE_WORDS,
     texts = items.select(F.col("item_id").cast("long"), "text").where("text is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = -(-size // PASS_BYTES) or 1
-    keyed = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    rows = keyed(docs.select(F.col("doc_id").cast("long"), "text"))
     found = None
     for turn in range(passes):
         part = texts.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == turn)
-        matches = keyed.mapInArrow(_search(Items([tuple(r) for r in part.collect()], shingle), shingle, least), MATCHES)
+        matches = rows.mapInArrow(_search(Items([tuple(r) for r in part.collect()], shingle), shingle, least), MATCHES)
         found = matches if found is None else found.union(matches)
     return found
 
@@ -149,8 +150,14 @@ def _search(items: Items, shingle: int, least: float):
                     rows.append((row, item_id, share))
             at = pa.array([r[0] for r in rows], pa.int64())
             yield pa.record_batch([
-                block.column("doc_id").take(at), block.column("text_hash").take(at),
+                *[block.column(c).take(at) for c in ("_doc", "_hash", "doc_id")],
                 pa.array([r[1] for r in rows], pa.int64()), pa.array([r[2] for r in rows], pa.float64())],
-                names=["doc_id", "text_hash", "item_id", "containment"])
+                names=["_doc", "_hash", "doc_id", "item_id", "containment"])
 
     return search
+
+
+def drop_leaks(docs: DataFrame, items: DataFrame, shingle: int = SHINGLE_WORDS, least: float = CONTAINMENT) -> DataFrame:
+    """``docs`` without the documents that contain any of ``items``."""
+    leaks = find_items(docs.select("doc_id", "text"), items, shingle, least).select("_doc", "_hash").distinct()
+    return keyed(docs).join(leaks, ["_doc", "_hash"], "left_anti").drop("_doc", "_hash")

@@ -49,7 +49,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages of 200 bytes or more that occur elsewhere too."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     cut = substrings.cut_repeats(docs, new_work_path(spark, "repeats"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2(F.coalesce("kept", F.lit(b"")), 256).alias("kept_sha256"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +57,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     profiles = language.learn_profiles(docs.where(~held_out & F.col("doc_id").isNotNull()))
-    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), profiles).drop("text")
+    found = docs.select("doc_id", held_out.alias("held_out"), language.language_of(F.col("text"), profiles).alias("found"))
+    return found.select("doc_id", "held_out", "found.*")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

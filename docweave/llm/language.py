@@ -15,7 +15,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.llm.buffers import text_blocks, text_slices
@@ -121,12 +121,18 @@ def learn_profiles(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> P
     return Profiles(languages, grams, ranks)
 
 
-def identify(docs: DataFrame, profiles: Profiles) -> DataFrame:
-    """Add ``lang_pred, score`` to ``docs`` by the whole ``text``; ``und`` and 0 for null or without a letter."""
+def language_of(text: Column, profiles: Profiles) -> Column:
+    """A struct ``lang_pred, score`` for each whole text; ``und`` and 0 if it is null or has no letter."""
     @F.arrow_udf("lang_pred string, score double")
     def nearest(texts: pa.Array) -> pa.Array:
         found = [profiles.nearest(text.as_py()) for text in texts]
         return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.string()),
                                            pa.array([f[1] for f in found], pa.float64())], ["lang_pred", "score"])
 
-    return docs.withColumn("_found", nearest("text")).select(*docs.columns, "_found.lang_pred", "_found.score")
+    return nearest(text)
+
+
+def keep_known(docs: DataFrame) -> DataFrame:
+    """``docs`` in a language that their own labels teach; texts without letters or without any known n-gram go."""
+    profiles = learn_profiles(docs.select("doc_id", "text", "lang"))
+    return docs.where(language_of(F.col("text"), profiles).getField("score") > 0)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 SAMPLE_ROWS = 30_000
 BRANCHES = 16
 LEAF_ROWS = 64
-RECALL = 0.97
+RECALL = 0.98
 _TRIALS = 300
 #: Rows, and queries, that meet in one task at most, about.
 _BLOCK = 20_000

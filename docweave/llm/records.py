@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from docweave.llm.buffers import text_blocks
 from docweave.llm.curve import add_starts
+from docweave.llm.keys import NO_ID
 from docweave.llm.tokens import END_ID, WordEncoder
 
 _SEGMENT = 1024
 _READ_BYTES = 8 << 20
 _HEAD, _TAIL = 12, 4
-_NO_ID = -(1 << 63)
 INDEX = "doc_id long, file string, offset long, length long, n_tokens long, _part int, _before long"
 RECORDS = "doc_id long, start long, n_tokens long, ids binary"
 
@@ -113,7 +113,7 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str) -> None:
         with storage.open_output_stream(f"{base}/data/{name}") as out:
             for block in text_blocks(batches):
                 doc_ids = block.column("doc_id").to_pylist()
-                datas = [np.int64(_NO_ID if i is None else i).tobytes() + encoder.encode(t).tobytes() + end
+                datas = [np.int64(NO_ID if i is None else i).tobytes() + encoder.encode(t).tobytes() + end
                          for i, t in zip(doc_ids, block.column("text").to_pylist())]
                 out.write(frame(datas))
                 sizes = np.array([len(d) for d in datas])
@@ -156,7 +156,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 ids = [np.frombuffer(d, "<u2", offset=8).astype("<u4").tobytes() for d in datas]
                 doc_ids = [int(np.frombuffer(d, "<i8", 1)[0]) for d in datas]
                 yield pa.record_batch([
-                    pa.array([None if i == _NO_ID else i for i in doc_ids], pa.int64()),
+                    pa.array([None if i == NO_ID else i for i in doc_ids], pa.int64()),
                     pa.array(starts[first:last], pa.int64()), pa.array([len(i) // 4 for i in ids], pa.int64()),
                     pa.array(ids, pa.binary())], names=["doc_id", "start", "n_tokens", "ids"])
                 first = last

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from docweave.llm.buffers import text_blocks
 from docweave.llm.components import components
+from docweave.llm.keys import keyed
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -66,13 +67,15 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, fingerprint`` (as a signed long) of every row of ``docs``."""
+    """``_doc, _hash, doc_id, fingerprint`` (as a signed long) of every row of ``docs``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             found = np.array([fingerprint(t, shingle) for t in block.column("text").to_pylist()], np.uint64)
-            yield pa.record_batch([block.column("doc_id"), pa.array(found.view(np.int64))], names=["doc_id", "fingerprint"])
+            yield pa.record_batch([*[block.column(c) for c in keys], pa.array(found.view(np.int64))], names=[*keys, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    keys = ["_doc", "_hash", "doc_id"]
+    return keyed(docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(
+        run, "_doc long, _hash long, doc_id long, fingerprint long")
 
 
 def trie_links(rows: np.ndarray, shared: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -196,11 +199,12 @@ def neighbour_links(values: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_groups(docs: DataFrame, folder: str, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` of every row of ``docs`` (``doc_id, text``).
+    """``doc_id, fingerprint, component_id, root`` of every row of ``docs`` (``doc_id, text``), with its ``_doc, _hash``.
 
     Documents are linked if their fingerprints differ in ``max_bits`` or
     fewer bits; ``component_id`` is the smallest ``doc_id`` that can be
-    reached over links, the document's own included.  Equal fingerprints are
+    reached over links, the document's own included, and ``root`` the smallest
+    fingerprint of the group.  Equal fingerprints are
     joined once, however many documents have them.  Texts without words
     (null, empty) have fingerprint 0.  Null ids get a component too; repeated
     rows stay.  The fingerprints are stored in ``folder``.
@@ -212,4 +216,12 @@ def near_groups(docs: DataFrame, folder: str, shingle: int = SHINGLE_WORDS, max_
     rooted = first.join(roots, first.fingerprint == roots.node, "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     groups = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root")
-    return stored.join(groups.select("fingerprint", "component_id"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return stored.join(groups.select("fingerprint", "component_id", "root"), "fingerprint")
+
+
+def keep_one(docs: DataFrame, folder: str, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates: that of the smallest ``doc_id``, nulls last."""
+    groups = near_groups(docs.select("doc_id", "text"), folder, shingle, max_bits)
+    first = groups.groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull().alias("none"), "_doc", "_hash")).alias("one"))
+    return keyed(docs).join(first.select("one._doc", "one._hash"), ["_doc", "_hash"]).dropDuplicates(["_doc", "_hash"]).drop(
+        "_doc", "_hash")

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docweave.llm.buffers import text_blocks, utf8_bytes
+from docweave.llm.keys import keyed
 
 LENGTH = 200
 _GRAM = 32
 _SLICE = 1 << 17
 _PLACE_BITS = 18
-_NO_ID = -(1 << 63)
 RUNS = "_doc long, _hash long, start int, windows int, bucket long, context long"
 
 
@@ -78,10 +78,6 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) ->
         yield first + starts, ends - starts + 1, least[starts] >> np.uint64(_PLACE_BITS), context
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)), "_hash": F.xxhash64("text")})
-
-
 def _find_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in text_blocks(batches):
         data, offsets = utf8_bytes(block.column("text"))
@@ -125,7 +121,7 @@ def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    runs = stored(_keyed(docs).select("_doc", "_hash", "text").mapInArrow(_find_runs, RUNS), "runs")
+    runs = stored(keyed(docs).select("_doc", "_hash", "text").mapInArrow(_find_runs, RUNS), "runs")
     several = runs.groupBy("bucket").count().where("count > 1").select("bucket")
     runs = stored(runs.join(several, "bucket"), "shared_buckets")
     classes = stored(runs.groupBy("bucket", "context").agg(
@@ -136,26 +132,33 @@ def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
     mixed = classes.groupBy("bucket").count().where("count > 1").select("bucket")
     open_runs = classes.join(mixed, "bucket").select("one.*", "members").groupBy("_doc", "_hash").agg(
         F.collect_list(F.struct("start", "windows", "members")).alias("_runs"))
-    windows = stored(_keyed(docs).select("_doc", "_hash", "text").join(open_runs, ["_doc", "_hash"]).mapInArrow(
+    windows = stored(keyed(docs).select("_doc", "_hash", "text").join(open_runs, ["_doc", "_hash"]).mapInArrow(
         _list_windows, "_doc long, _hash long, start int, window long, members long"), "windows")
     again = windows.groupBy("window").agg(F.sum("members").alias("n")).where("n > 1").select("window")
     single = windows.where("members = 1").join(again, "window").select("_doc", "_hash", "start", F.lit(1).alias("windows"))
     return whole.union(single)
 
 
-def cut_repeats(docs: DataFrame, folder: str) -> DataFrame:
+def _with_rests(text: np.ndarray, gone: np.ndarray) -> np.ndarray:
+    """``gone`` with the remaining bytes of every UTF-8 character that has lost one."""
+    firsts = np.flatnonzero((text & 0xC0) != 0x80)
+    return np.repeat(np.logical_or.reduceat(gone, firsts), np.diff(firsts, append=len(text)))
+
+
+def cut_repeats(docs: DataFrame, folder: str, whole_characters: bool = False) -> DataFrame:
     """Remove from each text every byte that lies in a LENGTH-byte string which starts anywhere else as well.
 
     Adds to ``docs`` the columns ``kept`` (the remaining UTF-8 bytes,
     joined), ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed
-    runs) and drops ``text``.  Strings are judged on the input, overlaps and
+    runs) and drops ``text``.  With ``whole_characters`` a character that loses
+    a byte goes altogether, so ``kept`` stays valid UTF-8.  Strings are judged on the input, overlaps and
     repeats within a document count, and none crosses documents.  A null
-    text is empty; texts under LENGTH bytes stay whole; all copies of a
+    text stays null, of 0 bytes; texts under LENGTH bytes stay whole; all copies of a
     repeated row lose the same bytes.
     """
     spans = repeated_windows(docs, folder).groupBy("_doc", "_hash").agg(
         F.collect_list(F.struct("start", "windows")).alias("_spans"))
-    joined = _keyed(docs).join(spans, ["_doc", "_hash"], "left")
+    joined = keyed(docs).join(spans, ["_doc", "_hash"], "left")
     others = [f for f in docs.schema.fields if f.name != "text"]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,11 +168,13 @@ def cut_repeats(docs: DataFrame, folder: str) -> DataFrame:
             for i, found in enumerate(block.column("_spans")):
                 text = data[offsets[i]: offsets[i + 1]]
                 if not found.is_valid:
-                    kept, removed, runs = kept + [text.tobytes()], removed + [0], runs + [0]
+                    kept, removed, runs = kept + [text.tobytes() if block.column("text")[i].is_valid else None], removed + [0], runs + [0]
                     continue
                 starts, windows = (found.values.field(c).to_numpy() for c in ("start", "windows"))
                 change = np.bincount(starts, minlength=len(text) + 1) - np.bincount(starts + windows + LENGTH - 1, minlength=len(text) + 1)
                 gone = np.cumsum(change[:-1]) > 0
+                if whole_characters:
+                    gone = _with_rests(text, gone)
                 kept.append(text[~gone].tobytes())
                 removed.append(int(gone.sum()))
                 runs.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
