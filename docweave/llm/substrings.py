@@ -4,9 +4,13 @@ The method is that of a suffix array built by refining buckets.  A string's
 bucket identifier comes from those of its two halves, so the identifiers of
 short strings are reused for ones twice as long.  Sorting all suffixes is not
 needed to find repeats of one length: every window of that length is first
-put in the bucket of its least short string, windows that share it form runs,
-and only buckets with several members are refined by longer identifiers, in
-the end by those of the windows themselves.
+put in the bucket of its least short string, and neighbouring windows of one
+bucket form a run.  Only runs whose bucket has other members are refined, by
+the identifiers of longer strings around the same place, in the end by those
+of the windows themselves.
+
+The texts are stored once with row numbers and scanned again for each step.
+Steps exchange only runs; each task fetches the runs of its own rows.
 """
 
 from __future__ import annotations
@@ -15,17 +19,23 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docweave.llm.buffers import text_blocks, utf8_bytes
-from docweave.llm.keys import keyed
+from docweave.llm.curve import number_rows
+from docweave.llm.records import open_folder
 
 LENGTH = 200
+#: Windows of a run that are compared together, step by step.
+STEPS = (16, 1)
 _GRAM = 32
 _SLICE = 1 << 17
 _PLACE_BITS = 18
-RUNS = "_doc long, _hash long, start int, windows int, bucket long, context long"
+_RUN = ["part", "row", "start", "windows", "anchor"]
+RUNS = "part int, row long, start int, windows int, anchor int, members long, bucket long, context long"
 
 
 def refine(first: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -38,7 +48,7 @@ def refine(first: np.ndarray, later: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def string_ids(data: np.ndarray, length: int, short: int = _GRAM) -> tuple[np.ndarray, np.ndarray]:
+def string_ids(data: np.ndarray, length: int, short: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Identifiers of the strings of ``short`` (a power of two) and of ``length`` bytes that start at each byte."""
     ids, size = np.random.default_rng(11).integers(0, 1 << 64, 256, np.uint64)[data], 1
     shorts = ids
@@ -51,92 +61,155 @@ def string_ids(data: np.ndarray, length: int, short: int = _GRAM) -> tuple[np.nd
     return shorts, ids
 
 
-def window_runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of windows that share their least short string: ``(start, windows, bucket, context)``.
+def window_runs(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of windows that share their least short string: ``(start, windows, anchor, bucket, context)``.
 
-    ``start`` is a place in ``data``; windows never cross ``offsets``.  Two
-    runs with one context consist of the same windows.
+    ``start`` and ``anchor``, the place of that string, are places in
+    ``data``; windows never cross ``offsets``.  Two runs with one context
+    consist of the same windows.
     """
-    wide = length - _GRAM + 1
+    wide = LENGTH - _GRAM + 1
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    for first in range(0, len(data) - length + 1, _SLICE):
-        part = data[first: first + _SLICE + length - 1]
-        grams, ids = string_ids(part, length)
-        least = (grams >> np.uint64(_PLACE_BITS) << np.uint64(_PLACE_BITS)) | np.arange(len(grams), dtype=np.uint64)
+    for first in range(0, len(data) - LENGTH + 1, _SLICE):
+        part = data[first: first + _SLICE + LENGTH - 1]
+        grams, ids = string_ids(part, LENGTH, _GRAM)
+        place = np.uint64((1 << _PLACE_BITS) - 1)
+        least = (grams & ~place) | np.arange(len(grams), dtype=np.uint64)
         size = 1
         while size < wide:
             step = min(size, wide - size)
             least = np.minimum(least[:-step], least[step:])
             size += step
         rows = row[first: first + len(part)]
-        inside = rows[:len(ids)] == rows[length - 1:]
-        change = np.concatenate([[True], (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])])
-        starts = np.flatnonzero(change)
+        inside = rows[:len(ids)] == rows[LENGTH - 1:]
+        starts = np.flatnonzero(np.concatenate([[True], (least[1:] != least[:-1]) | (inside[1:] != inside[:-1])]))
         ends = np.append(starts[1:], len(ids)) - 1
         starts, ends = starts[inside[starts]], ends[inside[starts]]
         context = refine(refine(ids[starts], ids[ends]), (ends - starts).astype(np.uint64))
-        yield first + starts, ends - starts + 1, least[starts] >> np.uint64(_PLACE_BITS), context
+        yield (first + starts, ends - starts + 1, first + (least[starts] & place).astype(np.int64),
+               least[starts] >> np.uint64(_PLACE_BITS), context)
 
 
-def _find_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def split_runs(data: np.ndarray, starts: np.ndarray, windows: np.ndarray, anchors: np.ndarray,
+               size: int) -> tuple[np.ndarray, ...]:
+    """Cut runs into pieces of at most ``size`` windows: ``(run, start, windows, bucket, context)``.
+
+    Pieces are aligned with the anchor, so equal windows lie in equal pieces.
+    A piece's bucket is the string that any window in its place contains.
+    """
+    lengths = windows + LENGTH - 1
+    begins = np.cumsum(lengths) - lengths
+    joined = data[np.repeat(starts - begins, lengths) + np.arange(lengths.sum())]
+    ids, cores = string_ids(joined, LENGTH)[1], string_ids(joined, LENGTH - size + 1)[1]
+    run = np.repeat(np.arange(len(starts)), windows)
+    within = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
+    piece = (anchors[run] - starts[run] - within) // size
+    firsts = np.flatnonzero(np.concatenate([[True], (run[1:] != run[:-1]) | (piece[1:] != piece[:-1])]))
+    counts = np.diff(firsts, append=len(run))
+    run, within, piece = run[firsts], within[firsts], piece[firsts]
+    bucket = cores[begins[run] + anchors[run] - size * piece - starts[run]]
+    at = begins[run] + within
+    context = refine(refine(ids[at], ids[at + counts - 1]), (counts - 1).astype(np.uint64))
+    return run, starts[run] + within, counts, bucket, context
+
+
+def _batch(part: int, rows: np.ndarray, starts: np.ndarray, windows: np.ndarray, anchors: np.ndarray, members: np.ndarray,
+           buckets: np.ndarray, contexts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([
+        pa.array(np.full(len(rows), part, np.int32)), pa.array(rows), *[pa.array(x.astype(np.int32)) for x in (starts, windows, anchors)],
+        pa.array(members), pa.array(buckets.view(np.int64)), pa.array(contexts.view(np.int64))],
+        names=[*_RUN, "members", "bucket", "context"])
+
+
+def _numbered_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, pa.RecordBatch]]:
+    """Blocks of neighbouring rows of one part, with its number and theirs."""
     for block in text_blocks(batches):
+        parts = block.column("_part").to_numpy()
+        borders = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)]
+        for first, last in zip(borders[:-1], borders[1:]):
+            some = block.slice(first, last - first)
+            yield int(parts[first]), some.column("_before").to_numpy(), some
+
+
+def _store_by_part(runs: DataFrame, folder: str) -> None:
+    runs.repartition("part").sortWithinPartitions("part", "row", "start").write.partitionBy("part").parquet(folder)
+
+
+class _StoredRuns:
+    """Reads the stored runs of one part at a time."""
+
+    def __init__(self, folder: str, columns: list[str]):
+        self.storage, self.base = open_folder(folder)
+        self.columns, self.part, self.runs = columns, None, []
+
+    def of(self, part: int, rows: np.ndarray) -> list[np.ndarray]:
+        """``columns`` (the first is ``row``) of the runs in ``rows``."""
+        if part != self.part:
+            path = f"{self.base}/part={part}"
+            there = self.storage.get_file_info(path).type == fs.FileType.Directory
+            table = pq.read_table(path, columns=self.columns, filesystem=self.storage, partitioning=None) if there else None
+            self.part, self.runs = part, [table[c].to_numpy() if there else np.zeros(0, np.int64) for c in self.columns]
+        low, high = np.searchsorted(self.runs[0], rows[0]), np.searchsorted(self.runs[0], rows[-1], "right")
+        return [column[low:high] for column in self.runs]
+
+
+def _find_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part, rows, block in _numbered_blocks(batches):
         data, offsets = utf8_bytes(block.column("text"))
-        keys = [block.column(c).to_numpy() for c in ("_doc", "_hash")]
-        for starts, windows, buckets, contexts in window_runs(data, offsets):
+        for starts, windows, anchors, buckets, contexts in window_runs(data, offsets):
             row = np.searchsorted(offsets, starts, "right") - 1
-            yield pa.record_batch([
-                pa.array(keys[0][row]), pa.array(keys[1][row]), pa.array((starts - offsets[row]).astype(np.int32)),
-                pa.array(windows.astype(np.int32)), pa.array(buckets.view(np.int64)), pa.array(contexts.view(np.int64))],
-                names=["_doc", "_hash", "start", "windows", "bucket", "context"])
+            yield _batch(part, rows[row], starts - offsets[row], windows, anchors - offsets[row], np.ones(len(row), np.int64),
+                         buckets, contexts)
 
 
-def _list_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches):
-        data, offsets = utf8_bytes(block.column("text"))
-        for i in range(block.num_rows):
-            text, runs = data[offsets[i]: offsets[i + 1]], block.column("_runs")[i].values
-            starts, windows, members = (runs.field(c).to_numpy() for c in ("start", "windows", "members"))
-            places = np.repeat(starts - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-            copies = np.repeat(members, windows)
-            for first in range(0, len(places), _SLICE):
-                some = places[first: first + _SLICE]
-                low, high = some.min(), some.max() + LENGTH
-                ids = (string_ids(text[low:high], LENGTH)[1][some - low] if high - low <= 4 * _SLICE
-                       else np.concatenate([string_ids(text[p: p + LENGTH], LENGTH)[1] for p in some]))
-                yield pa.record_batch([
-                    pa.array(np.full(len(some), block.column("_doc")[i].as_py())),
-                    pa.array(np.full(len(some), block.column("_hash")[i].as_py())), pa.array(some.astype(np.int32)),
-                    pa.array(ids.view(np.int64)), pa.array(copies[first: first + _SLICE])],
-                    names=["_doc", "_hash", "start", "window", "members"])
-
-
-def repeated_windows(docs: DataFrame, folder: str) -> DataFrame:
-    """``_doc, _hash, start, windows``: runs of windows of LENGTH bytes that occur elsewhere in the corpus too.
-
-    Intermediate tables are stored in ``folder``.
+def _refine_runs(folder: str, size: int):
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored = _StoredRuns(folder, ["row", "start", "windows", "anchor", "members"])
+        for part, rows, block in _numbered_blocks(batches):
+            data, offsets = utf8_bytes(block.column("text"))
+            found = stored.of(part, rows)
+            for first in range(0, len(found[0]), 4096):
+                row, starts, windows, anchors, members = (x[first: first + 4096].astype(np.int64) for x in found)
+                shift = offsets[row - rows[0]]
+                run, begins, counts, buckets, contexts = split_runs(data, starts + shift, windows, anchors + shift, size)
+                yield _batch(part, row[run], begins - shift[run], counts, anchors[run], members[run], buckets, contexts)
+
+    return split
+
+
+def repeated_windows(texts: DataFrame, folder: str) -> DataFrame:
+    """``part, row, start, windows``: runs of windows of LENGTH bytes that occur elsewhere in ``texts`` too.
+
+    ``texts`` is a stored table with ``text, _part, _before``.  A run is
+    settled as soon as another one has the same context.  Of each context
+    one run goes on to the next step if its bucket has other contexts.
     """
-    spark = docs.sparkSession
+    spark, texts = texts.sparkSession, texts.select("text", "_part", "_before")
+    runs, settled = texts.mapInArrow(_find_runs, RUNS), []
+    for step, size in enumerate([*STEPS, None]):
+        place = f"{folder}/step{step}"
+        runs.write.parquet(f"{place}/runs")
+        runs = spark.read.parquet(f"{place}/runs")
+        several = runs.groupBy("bucket").agg(F.sum("members").alias("n")).where("n > 1").select("bucket")
+        runs.join(several, "bucket").write.parquet(f"{place}/shared")
+        runs = spark.read.parquet(f"{place}/shared")
+        if size is None:
+            return _union([*settled, runs.select(*_RUN[:4])])
+        classes = runs.groupBy("bucket", "context").agg(F.sum("members").alias("members"), F.min(F.struct(*_RUN)).alias("one"))
+        classes.write.parquet(f"{place}/contexts")
+        classes = spark.read.parquet(f"{place}/contexts")
+        whole = classes.where("members > 1").select("bucket", "context")
+        settled.append(runs.join(whole, ["bucket", "context"]).select(*_RUN[:4]))
+        mixed = classes.groupBy("bucket").count().where("count > 1").select("bucket")
+        _store_by_part(classes.join(mixed, "bucket").select("one.*", "members"), f"{place}/open")
+        runs = texts.mapInArrow(_refine_runs(f"{place}/open", size), RUNS)
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
-    runs = stored(keyed(docs).select("_doc", "_hash", "text").mapInArrow(_find_runs, RUNS), "runs")
-    several = runs.groupBy("bucket").count().where("count > 1").select("bucket")
-    runs = stored(runs.join(several, "bucket"), "shared_buckets")
-    classes = stored(runs.groupBy("bucket", "context").agg(
-        F.count("*").alias("members"), F.min(F.struct("_doc", "_hash", "start", "windows")).alias("one")), "classes")
-    whole = runs.join(classes.where("members > 1").select("bucket", "context"), ["bucket", "context"]).select(
-        "_doc", "_hash", "start", "windows")
-    # Runs that share a bucket but not the context may share some windows: compare one run of each context.
-    mixed = classes.groupBy("bucket").count().where("count > 1").select("bucket")
-    open_runs = classes.join(mixed, "bucket").select("one.*", "members").groupBy("_doc", "_hash").agg(
-        F.collect_list(F.struct("start", "windows", "members")).alias("_runs"))
-    windows = stored(keyed(docs).select("_doc", "_hash", "text").join(open_runs, ["_doc", "_hash"]).mapInArrow(
-        _list_windows, "_doc long, _hash long, start int, window long, members long"), "windows")
-    again = windows.groupBy("window").agg(F.sum("members").alias("n")).where("n > 1").select("window")
-    single = windows.where("members = 1").join(again, "window").select("_doc", "_hash", "start", F.lit(1).alias("windows"))
-    return whole.union(single)
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    first, *others = frames
+    for other in others:
+        first = first.union(other)
+    return first
 
 
 def _with_rests(text: np.ndarray, gone: np.ndarray) -> np.ndarray:
@@ -156,33 +229,34 @@ def cut_repeats(docs: DataFrame, folder: str, whole_characters: bool = False) ->
     text stays null, of 0 bytes; texts under LENGTH bytes stay whole; all copies of a
     repeated row lose the same bytes.
     """
-    spans = repeated_windows(docs, folder).groupBy("_doc", "_hash").agg(
-        F.collect_list(F.struct("start", "windows")).alias("_spans"))
-    joined = keyed(docs).join(spans, ["_doc", "_hash"], "left")
-    others = [f for f in docs.schema.fields if f.name != "text"]
+    spark = docs.sparkSession
+    number_rows(docs).write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+    _store_by_part(repeated_windows(texts, folder), f"{folder}/spans")
+    others = [f.name for f in docs.schema.fields if f.name != "text"]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        stored = _StoredRuns(f"{folder}/spans", ["row", "start", "windows"])
+        for part, rows, block in _numbered_blocks(batches):
             data, offsets = utf8_bytes(block.column("text"))
-            kept, removed, runs = [], [], []
-            for i, found in enumerate(block.column("_spans")):
-                text = data[offsets[i]: offsets[i + 1]]
-                if not found.is_valid:
-                    kept, removed, runs = kept + [text.tobytes() if block.column("text")[i].is_valid else None], removed + [0], runs + [0]
-                    continue
-                starts, windows = (found.values.field(c).to_numpy() for c in ("start", "windows"))
-                change = np.bincount(starts, minlength=len(text) + 1) - np.bincount(starts + windows + LENGTH - 1, minlength=len(text) + 1)
-                gone = np.cumsum(change[:-1]) > 0
-                if whole_characters:
-                    gone = _with_rests(text, gone)
-                kept.append(text[~gone].tobytes())
-                removed.append(int(gone.sum()))
-                runs.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
-            yield pa.record_batch([*[block.column(f.name) for f in others], pa.array(kept, pa.binary()),
-                                   pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
-                                  names=[*[f.name for f in others], "kept", "n_bytes", "n_removed", "n_spans"])
-
-    schema = docs.select(*[f.name for f in others]).schema
+            row, starts, windows = stored.of(part, rows)
+            firsts = offsets[row - rows[0]] + starts
+            change = (np.bincount(firsts, minlength=len(data) + 1)
+                      - np.bincount(firsts + windows + LENGTH - 1, minlength=len(data) + 1))
+            gone = np.cumsum(change[:-1]) > 0
+            if whole_characters and len(data):
+                gone = _with_rests(data, gone)
+            kept, removed, spans = [], [], []
+            for i, text in enumerate(block.column("text")):
+                own, lost = data[offsets[i]: offsets[i + 1]], gone[offsets[i]: offsets[i + 1]]
+                kept.append(own[~lost].tobytes() if text.is_valid else None)
+                removed.append(int(lost.sum()))
+                spans.append(int(lost[:1].sum()) + int((lost[1:] & ~lost[:-1]).sum()))
+            yield pa.record_batch([*[block.column(name) for name in others], pa.array(kept, pa.binary()),
+                                   pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
+                                  names=[*others, "kept", "n_bytes", "n_removed", "n_spans"])
+
+    schema = docs.select(*others).schema
     for name, kind in (("kept", "binary"), ("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long")):
         schema = schema.add(name, kind)
-    return joined.select(*[f.name for f in others], "text", "_spans").mapInArrow(cut, schema)
+    return texts.mapInArrow(cut, schema)
