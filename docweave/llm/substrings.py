@@ -186,21 +186,24 @@ def repeated_windows(texts: DataFrame, folder: str) -> DataFrame:
     """
     spark, texts = texts.sparkSession, texts.select("text", "_part", "_before")
     runs, settled = texts.mapInArrow(_find_runs, RUNS), []
+
+    def stored(df: DataFrame, path: str) -> DataFrame:
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
     for step, size in enumerate([*STEPS, None]):
         place = f"{folder}/step{step}"
-        runs.write.parquet(f"{place}/runs")
-        runs = spark.read.parquet(f"{place}/runs")
-        several = runs.groupBy("bucket").agg(F.sum("members").alias("n")).where("n > 1").select("bucket")
-        runs.join(several, "bucket").write.parquet(f"{place}/shared")
-        runs = spark.read.parquet(f"{place}/shared")
+        runs = stored(runs, f"{place}/runs")
+        # Joins with stored tables, not with aggregates, are those whose large buckets Spark can split.
+        several = stored(runs.groupBy("bucket").agg(F.sum("members").alias("n")).where("n > 1").select("bucket"), f"{place}/several")
+        runs = stored(runs.join(several, "bucket"), f"{place}/shared")
         if size is None:
             return _union([*settled, runs.select(*_RUN[:4])])
         classes = runs.groupBy("bucket", "context").agg(F.sum("members").alias("members"), F.min(F.struct(*_RUN)).alias("one"))
-        classes.write.parquet(f"{place}/contexts")
-        classes = spark.read.parquet(f"{place}/contexts")
+        classes = stored(classes, f"{place}/contexts")
         whole = classes.where("members > 1").select("bucket", "context")
         settled.append(runs.join(whole, ["bucket", "context"]).select(*_RUN[:4]))
-        mixed = classes.groupBy("bucket").count().where("count > 1").select("bucket")
+        mixed = stored(classes.groupBy("bucket").count().where("count > 1").select("bucket"), f"{place}/mixed")
         _store_by_part(classes.join(mixed, "bucket").select("one.*", "members"), f"{place}/open")
         runs = texts.mapInArrow(_refine_runs(f"{place}/open", size), RUNS)
 
