@@ -22,7 +22,7 @@ def _point_to_least(links: DataFrame, both_ways: bool) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node, root`` for every node of ``links`` (two columns of one type) that has a link; root is the least node.
+    """``node, root`` for every linked node of ``links`` (two columns of one type) but the roots, the least of each component.
 
     Alternates two steps, each a minimum per node and a join, until every
     node points at its root; the rounds grow with the logarithm of the
