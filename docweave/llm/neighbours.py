@@ -9,6 +9,7 @@ widened on sample queries until the wanted recall is reached.
 from __future__ import annotations
 
 import heapq
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ LEAF_ROWS = 64
 RECALL = 0.98
 _TRIALS = 300
 #: Rows, and queries, that meet in one task at most, about.
-_BLOCK = 20_000
+_ROWS, _QUERIES = 100_000, 20_000
 
 
 def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -98,15 +99,19 @@ class Tree:
         return int(np.quantile(np.concatenate(needed), recall, method="higher"))
 
 
-def nearest_rows(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple]:
-    """``(query_id, ids, distances)`` of each query's ``k`` nearest rows, ties to the smaller id, without its own id."""
+def nearest_rows(queries: np.ndarray, query_ids: np.ndarray, visited: np.ndarray, rows: np.ndarray, ids: np.ndarray,
+                 leaves: np.ndarray, k: int) -> Iterator[tuple]:
+    """``(query_id, ids, distances)`` of each query's ``k`` nearest rows, ties to the smaller id, without its own id.
+
+    Only rows in leaves that the query has ``visited`` (one flag a leaf) count.
+    """
     step = max(1, 4_000_000 // max(1, len(rows)))
     for first in range(0, len(queries), step):
         some = queries[first: first + step]
         rough = _squares(some, rows)
         slack = 1e-9 * ((some ** 2).sum(1) + (rows ** 2).sum(1).max())
         for i, query in enumerate(some):
-            others = ids != query_ids[first + i]
+            others = visited[first + i, leaves] & (ids != query_ids[first + i])
             line = np.where(others, rough[i], np.inf)
             limit = np.partition(line, k - 1)[k - 1] + slack[i] if len(line) > k else np.inf
             near = np.flatnonzero(others & (line <= limit))
@@ -133,9 +138,9 @@ def search(vectors: DataFrame, is_query: Column, folder: str, k: int = 10, recal
 
     ``score`` is the Euclidean distance of the original vectors in double
     precision; ties go to the smaller id.  Every row but those with the
-    query's id is searched.  Null, zero and non-finite vectors take no part;
-    without usable vectors there are no rows.  Crowded leaves are dealt to
-    several tasks.  The rows with their leaves are stored in ``folder``.
+    query's id can be found.  Null, zero and non-finite vectors take no part;
+    without usable vectors there are no rows.  Neighbouring leaves are searched
+    in one task, crowded ones in several.  The rows with their leaves are stored in ``folder``.
     """
     spark = vectors.sparkSession
     usable = usable_vectors(vectors)
@@ -155,46 +160,56 @@ def search(vectors: DataFrame, is_query: Column, folder: str, k: int = 10, recal
     kind = usable.schema["embedding"].dataType.simpleString()
     usable.mapInArrow(place, f"vec_id long, embedding {kind}, leaf long").write.parquet(f"{folder}/leaves")
     rows = spark.read.parquet(f"{folder}/leaves")
-    sizes = dict(rows.groupBy("leaf").count().collect())  # one row a leaf, which the sample bounds
+    sizes = dict(rows.groupBy("leaf").count().orderBy("leaf").collect())  # one row a leaf, which the sample bounds
+    home, filled, block = {}, {}, 0
+    for leaf, n in sizes.items():
+        if filled.get(block, 0) + n > _ROWS:
+            block += 1
+        home[leaf], filled[block] = block, filled.get(block, 0) + n
 
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen, at = [], []
+            at, blocks, leaves = [], [], []
             for i, query in enumerate(_matrix(batch.column("embedding")) if batch.num_rows else []):
-                seen = 0
+                seen, chosen = 0, defaultdict(list)
                 for turn, leaf in enumerate(tree.visit(query)):
                     if turn >= visits and seen > k:
                         break
                     if leaf in sizes:
                         seen += sizes[leaf]
-                        chosen.append(leaf)
-                        at.append(i)
-            yield pa.record_batch([*[c.take(pa.array(at, pa.int64())) for c in batch.columns], pa.array(chosen, pa.int64())],
-                                  names=[*batch.schema.names, "leaf"])
+                        chosen[home[leaf]].append(leaf)
+                at, blocks, leaves = at + [i] * len(chosen), blocks + list(chosen), leaves + list(chosen.values())
+            yield pa.record_batch([*[c.take(pa.array(at, pa.int64())) for c in batch.columns], pa.array(blocks, pa.int64()),
+                                   pa.array(leaves, pa.list_(pa.int64()))], names=[*batch.schema.names, "block", "leaves"])
 
     queries = rows.where(is_query).select("vec_id", "embedding")
-    visits_made = queries.mapInArrow(visit, f"vec_id long, embedding {kind}, leaf long")
+    visits_made = queries.mapInArrow(visit, f"vec_id long, embedding {kind}, block long, leaves array<long>")
     asked = queries.count()
-    parts = spark.createDataFrame([(leaf, -(-n // _BLOCK), -(-asked // _BLOCK) or 1) for leaf, n in sizes.items()],
-                                  "leaf long, row_parts int, query_parts int")
+    parts = spark.createDataFrame([(block, -(-n // _ROWS), -(-asked // _QUERIES) or 1) for block, n in filled.items()],
+                                  "block long, row_parts int, query_parts int")
+    homes = spark.createDataFrame(list(home.items()), "leaf long, block long")
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         """Each row to one of its side's parts, and to all parts of the other side."""
-        return (df.join(F.broadcast(parts), "leaf")
+        return (df.join(F.broadcast(parts), "block")
                 .withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int"))
                 .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))))
 
     def compare(asking: pd.DataFrame, there: pd.DataFrame) -> pd.DataFrame:
         if asking.empty or there.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        found = list(nearest_rows(np.stack(asking["embedding"]).astype(np.float64), asking["vec_id"].to_numpy(),
-                                  np.stack(there["embedding"]).astype(np.float64), there["vec_id"].to_numpy(), k))
+        visited = np.zeros((len(asking), tree.leaves), bool)
+        for own, leaves in zip(visited, asking["leaves"]):
+            own[leaves] = True
+        found = list(nearest_rows(np.stack(asking["embedding"]).astype(np.float64), asking["vec_id"].to_numpy(), visited,
+                                  np.stack(there["embedding"]).astype(np.float64), there["vec_id"].to_numpy(),
+                                  there["leaf"].to_numpy(), k))
         return pd.DataFrame({"query_id": np.repeat([f[0] for f in found], [len(f[1]) for f in found]),
                              "vec_id": np.concatenate([f[1] for f in found]), "score": np.concatenate([f[2] for f in found])})
 
-    keys = ["leaf", "row_parts", "query_parts"]
+    keys = ["block", "row_parts", "query_parts"]
     near = (dealt(visits_made, "query_parts", "row_parts").groupBy(*keys)
-            .cogroup(dealt(rows, "row_parts", "query_parts").groupBy(*keys))
+            .cogroup(dealt(rows.join(F.broadcast(homes), "leaf"), "row_parts", "query_parts").groupBy(*keys))
             .applyInPandas(compare, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
