@@ -15,8 +15,14 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parse(value: Column) -> Column:
-    """The value as a VARIANT; null when it is null or not valid JSON."""
-    return F.try_parse_json(value)
+    """The value as a VARIANT; null when it is null or not exactly one JSON value.
+
+    The parser ignores what follows a value, so it is read as the first of
+    two array elements; the second, the value's hash, must be found in place.
+    """
+    mark = F.xxhash64(value)
+    both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def is_object(doc: Column) -> Column:

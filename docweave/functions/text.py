@@ -22,7 +22,8 @@ SENTENCE = r"""[^ ].*?(?:[.!?]+["')\]]* |$)"""
 
 # One token: letters, marks and digits, joined by single inner apostrophes,
 # dots or hyphens; every other non-space character is a token of its own.
-TOKEN = r"[\p{L}\p{M}\p{N}]+(?:['’.-][\p{L}\p{M}\p{N}]+)*|[^ \p{L}\p{M}\p{N}]"
+# The parts are matched possessively, so a token of many parts needs no stack.
+TOKEN = r"[\p{L}\p{M}\p{N}]+(?:['’.-][\p{L}\p{M}\p{N}]+)*+|[^ \p{L}\p{M}\p{N}]"
 
 # Characters that are not Unicode letters (category L).
 NON_LETTER = r"[^\p{L}]"

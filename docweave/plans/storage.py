@@ -77,7 +77,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet rows under ``path``, or no rows of ``schema`` when nothing was written yet."""
+    """The Parquet rows under ``path``, or no rows of ``schema`` when nothing was written yet.
+
+    The schema is given, not inferred: a folder may exist before its first file.
+    """
     if path_exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)

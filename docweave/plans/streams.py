@@ -129,8 +129,7 @@ def stats_history(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_path(spark, "stats-history")
     messages = topic_stream(spark, data_dir, "result_events")
     results.start_history(messages, f"{root}/history", f"{root}/checkpoint", AVAILABLE_NOW).awaitTermination()
-    return read_or_empty(spark, f"{root}/history", results.HISTORY_SCHEMA).select(*[
-        c.split(" ")[0] for c in results.HISTORY_SCHEMA.split(", ")])
+    return results.read_history(spark, f"{root}/history")
 
 
 def stats_chart_feed(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:

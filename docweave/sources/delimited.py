@@ -23,15 +23,20 @@ def _escaped(ch: Column) -> Column:
 
 
 def field_pattern(delimiter: Column, enclosure: Column) -> Column:
-    """``(?:^|d)(q(?:[^q]|qq)*q(?=d|$)|[^d]*)`` for delimiter d and enclosure q."""
+    """``d(q[^q]*+(?:qq[^q]*+)*+q(?=d|$)|[^d]*+)`` for delimiter d and enclosure q.
+
+    Every field follows a delimiter, the first one included, so no match is
+    empty; possessive repeats keep long fields off the stack.
+    """
     d, q = _escaped(delimiter), _escaped(enclosure)
-    return F.concat(F.lit("(?:^|"), d, F.lit(")("), q, F.lit("(?:[^"), q, F.lit("]|"), q, q, F.lit(")*"), q,
-                    F.lit("(?="), d, F.lit("|$)|[^"), d, F.lit("]*)"))
+    other = F.concat(F.lit("[^"), q, F.lit("]*+"))
+    return F.concat(d, F.lit("("), q, other, F.lit("(?:"), q, q, other, F.lit(")*+"), q,
+                    F.lit("(?="), d, F.lit("|$)|[^"), d, F.lit("]*+)"))
 
 
 def parse_fields(line: Column, delimiter: Column, enclosure: Column) -> Column:
     """The fields of one record as ``array<string>`` (empty fields are null)."""
-    record = F.regexp_replace(line, r"\r\z", "")
+    record = F.concat(delimiter, F.regexp_replace(line, r"\r\z", ""))
     raw = F.regexp_extract_all(record, field_pattern(delimiter, enclosure), F.lit(1))
 
     def clean(field: Column) -> Column:
@@ -50,7 +55,7 @@ def records(lines: DataFrame) -> DataFrame:
     has_header``.  Blank lines and header lines (line 1 of a file with a
     header) are dropped.  Returns ``file_name, line_no, fields``.
     """
-    kept = lines.where((F.col("line") != "") & ~(F.col("has_header") & (F.col("line_no") == 1)))
+    kept = lines.where(~F.col("line").isin("", "\r") & ~(F.col("has_header") & (F.col("line_no") == 1)))
     return kept.select("file_name", "line_no",
                        parse_fields(F.col("line"), F.col("delimiter"), F.col("enclosure")).alias("fields"))
 

@@ -68,17 +68,6 @@ def read_topic_stream(spark: SparkSession, fmt: str, options: dict, starting: st
     return stream
 
 
-def drop_replays(stream: DataFrame, delay: str, ident=MESSAGE_ID) -> DataFrame:
-    """Drop replayed copies of a message on a stream.
-
-    A replay repeats the whole row, broker timestamp included, so the
-    identities seen are kept in the state store only for ``delay`` past the
-    newest timestamp (the watermark); state stays bounded while the stream
-    runs for months.
-    """
-    return stream.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(list(ident))
-
-
 # ---------------------------------------------------------------------------
 # Decoding upload messages
 # ---------------------------------------------------------------------------
@@ -87,11 +76,12 @@ def upload_fields(value: Column) -> tuple[Column, Column, Column]:
     """(valid, fileName, fileContent) of an upload message value.
 
     Valid when the value is one JSON object whose ``fileName`` (exact case)
-    is a string.  ``fileContent`` is its string field, or ``""`` when it is
-    missing or null.  Unknown fields are ignored.
+    is a string and whose ``fileContent`` is a string, missing or null; the
+    latter two give ``""``.  Unknown fields are ignored.
     """
     doc = J.parse(value)
-    valid = J.is_object(doc) & J.is_string(doc, "fileName")
+    valid = (J.is_object(doc) & J.is_string(doc, "fileName")
+             & (J.is_string(doc, "fileContent") | J.is_null_or_missing(doc, "fileContent")))
     name = F.when(valid, J.get(doc, "fileName", "string"))
     content = F.when(valid, F.coalesce(J.get(doc, "fileContent", "string"), F.lit("")))
     return valid, name, content
@@ -126,7 +116,7 @@ def quarantine(decoded: DataFrame, path: str, flag: str = "valid") -> None:
 # Decoding result messages
 # ---------------------------------------------------------------------------
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
 
 
 def decode_sentence(value: Column) -> dict[str, Column]:

@@ -104,7 +104,7 @@ class UploadJob:
             overwrite_partitions(windows.coalesce(1), self.path("windows"), ["micro_batch"])
         finally:
             decoded.unpersist()
-        log = spark.read.parquet(self.path("windows"))
+        log = read_or_empty(spark, self.path("windows"), "batch_key bigint, micro_batch bigint")
         touched = log.where(F.col("micro_batch") == batch_id).select("batch_key")
         listed = [r[0] for r in touched.limit(MAX_LISTED_WINDOWS + 1).collect()]
         if not listed:
@@ -203,17 +203,15 @@ def window_raw_word_count(texts: DataFrame) -> DataFrame:
     return words.groupBy("batch_key", "word").agg(F.count("*").cast("bigint").alias("count"))
 
 
-def start(job: UploadJob, uploads: DataFrame, checkpoint: str | None = None, trigger: dict | None = None,
-          replay_window: str = "1 hour"):
+def start(job: UploadJob, uploads: DataFrame, checkpoint: str | None = None, trigger: dict | None = None):
     """Start the job on a stream of upload messages and return the running query.
 
-    Replayed copies of a message are dropped in the stream itself (see
-    :func:`docweave.sources.messages.drop_replays`).  ``trigger`` defaults to
+    Messages may come in any order and however late; replayed copies are
+    dropped when a window's messages are read back.  ``trigger`` defaults to
     the 30-second processing-time trigger; pass ``{"availableNow": True}``
     to process what is there and stop.
     """
-    stream = M.drop_replays(uploads, replay_window)
-    writer = (stream.writeStream.foreachBatch(job.process)
+    writer = (uploads.writeStream.foreachBatch(job.process)
               .option("checkpointLocation", checkpoint or job.path("checkpoint")))
     return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
 

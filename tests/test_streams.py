@@ -159,7 +159,7 @@ def test_history_is_append_only_and_once(spark, scratch):
     stage(spark, source, [rows])
     stream = M.read_topic_stream(spark, "parquet", {"recursiveFileLookup": "true"}, "earliest", path=source)
     results.start_history(stream, f"{scratch}/history", f"{scratch}/ck", {"availableNow": True}).awaitTermination()
-    got = sorted((r.offset, r.fileName, r.totalSentences) for r in spark.read.parquet(f"{scratch}/history").collect())
+    got = sorted((r.offset, r.fileName, r.totalSentences) for r in results.read_history(spark, f"{scratch}/history").collect())
     assert got == [(0, "a.txt", 2), (1, "a.txt", 2)]
 
 
@@ -218,3 +218,15 @@ def test_change_log_merges_on_read_and_compacts(spark, scratch):
     log.compact()
     assert sorted(map(tuple, log.read().collect())) == [("a", "two", 3), ("b", "three", 4), ("c", "one", 5)]
     assert log.read().where(F.col("name") == "b").count() == 1
+
+
+def test_late_messages_and_broken_first_batches(spark, scratch):
+    # Made-up uploads: a first file of broken ones only, an empty text, then one ten hours behind the newest.
+    files = [[upload(0, 0, "{bad"), upload(1, 0, doc("x.txt", "A b.") + " rest"), upload(2, 0, '{"fileName": "n", "fileContent": 4}')],
+             [upload(3, 40_000, doc("c.txt", ""))], [upload(4, 0, doc("late.txt", "The cat sat."))]]
+    stage(spark, f"{scratch}/topic", files)
+    job = job_for(spark, f"{scratch}/job")
+    run(job, spark, f"{scratch}/topic", f"{scratch}/job/checkpoint")
+    assert sorted(r.fileName for r in spark.read.parquet(job.path("store")).collect()) == ["c.txt", "late.txt"]
+    assert [r.fileName for r in uploads.read_output(job, "document_stats").collect()] == ["late.txt"]
+    assert spark.read.parquet(job.path("quarantine")).count() == 3

@@ -61,15 +61,16 @@ def test_number_and_pair_samples(spark):
     assert [r.cube for r in cubes.orderBy("id").collect()] == [1, 8, 27, 64, 125]
     assert [r.cube for r in R.multiples_of(cubes, "cube", 3, ["cube"]).collect()] == [27]
     assert R.multiples_flat_map(nums, "id", "n").count() == 15
-    pairs = spark.createDataFrame([("x", 2), ("y", 7), ("x", 4)], "key string, value int")
-    assert {r.key: r.max_value for r in R.max_by_key(pairs, "key", "value").collect()} == {"x": 4, "y": 7}
-    assert {r.key: r["values"] for r in R.group_by_key(pairs, "key", "value").collect()} == {"x": [2, 4], "y": [7]}
+    pairs = spark.createDataFrame([("k", 3), ("k", None), ("n", -1), ("k", 3), (None, 9), ("m", None), ("n", -8)], "key string, value int")
+    assert {r.key: r.max_value for r in R.max_by_key(pairs, "key", "value").collect()} == {"k": 3, "m": None, "n": -1}
+    assert {r.key: r["values"] for r in R.group_by_key(pairs, "key", "value").collect()} == {"k": [3, 3], "m": [], "n": [-8, -1]}
     ids = spark.range(10000).withColumnRenamed("id", "n")
     first = R.take_first(ids, F.col("n") % 2 != 0, [F.col("n").asc()], 5, ["n"]).orderBy("rank").collect()
     assert [r.n for r in first] == [1, 3, 5, 7, 9]
-    visits = spark.createDataFrame([("p1", "u1"), ("p2", "u2"), ("p1", "u3"), ("p9", "u4")], "page string, visitor string")
-    names = spark.createDataFrame([("p1", "Start"), ("p2", "Help")], "pid string, title string")
-    assert R.inner_join(visits, names, "page", "pid").count() == 3
+    orders = spark.createDataFrame([(1, 70), (2, 70), (3, None), (4, 90)], "order_id int, customer int")
+    customers = spark.createDataFrame([(70, "a"), (70, "b"), (None, "c"), (80, "d")], "id int, name string")
+    joined = R.inner_join(orders, customers, "customer", "id").collect()
+    assert sorted((r.order_id, r.name) for r in joined) == [(1, "a"), (1, "b"), (2, "a"), (2, "b")]
 
 
 def test_sort_rows_orders_the_whole_table(spark):
@@ -138,3 +139,11 @@ def test_lookups_push_filters_to_the_scan(spark):
     lookup = delimited.csv_scan_schema(spark, d)._jdf.queryExecution().executedPlan().toString()
     pushed = lookup[lookup.index("PushedFilters: ["):]
     assert "Not(EqualTo(has_header,true))" in pushed[:pushed.index("ReadSchema")]
+
+
+def test_empty_and_long_fields(spark):
+    long_field = "x," * 50_000
+    lines = _lines(spark, [("e.csv", ",", '"', False, [",a,,b,", "\r", f'"{long_field}",1', ",", '"",2'])])
+    found = {r.line_no: r.fields for r in D.records(lines).collect()}
+    assert list(found.values()) and sorted(found.values(), key=len) == sorted(
+        [[None, "a", None, "b", None], [long_field, "1"], [None, None], [None, "2"]], key=len)
