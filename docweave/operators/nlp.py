@@ -47,6 +47,11 @@ def distinct_sentence_rows(docs: DataFrame, keys: Sequence[str] = DOC_KEYS) -> D
     return docs.select(*keys, F.posexplode(T.distinct_sentences(F.col("text"))).alias("pos", "sentence"))
 
 
+def first_sentence_rows(docs: DataFrame, keys: Sequence[str] = DOC_KEYS) -> DataFrame:
+    """Like :func:`distinct_sentence_rows`, but ``pos`` counts repeated sentences too."""
+    return split_sentences(docs, keys).groupBy(*keys, "sentence").agg(F.min("pos").alias("pos"))
+
+
 def tokenize(sentence_rows: DataFrame, keys: Sequence[str] = DOC_KEYS) -> DataFrame:
     """One row per token of each sentence: ``keys, pos, tok, token``."""
     return sentence_rows.select(*keys, "pos", F.posexplode(T.tokens(F.col("sentence"))).alias("tok", "token"))
@@ -115,13 +120,22 @@ def sentence_word_sets(docs: DataFrame, stop: DataFrame, keys: Sequence[str] = D
     ``docs`` holds ``keys`` and ``text`` (see :func:`by_document`).  Returns
     ``keys, pos, sentence, words``; stop-word-only sentences keep ``[]``.
     """
-    rows = distinct_sentence_rows(docs, keys)
-    words = rows.select(*keys, "pos", "sentence",
-                        F.explode(F.array_distinct(F.transform(T.tokens(F.col("sentence")), lambda t: F.lower(t))))
-                        .alias("word"))
+    return word_sets(distinct_sentence_rows(docs, keys), stop, keys)
+
+
+def word_sets(sentence_rows: DataFrame, stop: DataFrame, keys: Sequence[str] = DOC_KEYS) -> DataFrame:
+    """The sorted distinct non-stop words of each sentence row, named by its keys and ``pos``.
+
+    Only a sentence's first word row carries its text, so a long sentence
+    is not copied for each of its words.
+    """
+    words = sentence_rows.select(
+        *keys, "pos", "sentence",
+        F.posexplode(F.array_distinct(F.transform(T.tokens(F.col("sentence")), lambda t: F.lower(t)))).alias("i", "word"))
+    words = words.select(*keys, "pos", "word", F.when(F.col("i") == 0, F.col("sentence")).alias("sentence"))
     flagged = words.join(_stop_flags(stop), "word", "left")
     return flagged.groupBy(*keys, "pos").agg(
-        F.any_value("sentence").alias("sentence"),
+        F.any_value("sentence", True).alias("sentence"),
         F.array_sort(F.collect_set(F.when(F.col("is_stop").isNull(), F.col("word")))).alias("words"),
     )
 
@@ -155,11 +169,12 @@ def lemmatize(word_sets: DataFrame, lexicon: DataFrame, dictionary: DataFrame,
     lemmas are not filtered against the stop set again, and sentences with
     an empty word set keep an empty array.
     """
-    words = word_sets.select(*keys, "pos", "sentence", F.explode_outer("words").alias("word"))
+    words = word_sets.select(*keys, "pos", "sentence", F.posexplode_outer("words").alias("i", "word"))
+    words = words.select(*keys, "pos", "word", F.when(F.coalesce("i", F.lit(0)) == 0, F.col("sentence")).alias("sentence"))
     tagged = words.join(small_side(tag_lookup(lexicon)), "word", "left")
     lemmas = tagged.join(small_side(lemma_lookup(dictionary)), ["word", "tag"], "left")
     return lemmas.groupBy(*keys, "pos").agg(
-        F.any_value("sentence").alias("sentence"),
+        F.any_value("sentence", True).alias("sentence"),
         F.array_sort(F.collect_set(F.coalesce("lemma", "word"))).alias("words"),
     )
 

@@ -39,19 +39,6 @@ def text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return FS.read_exported_texts(spark.read.parquet(listing), folder)
 
 
-def binary_text_extract(spark: SparkSession, data_dir: str, extractor=None) -> DataFrame:
-    """Text of every stored file that is not plain text, by ``extractor`` inside the tasks.
-
-    Returns ``path, fileName, fileContent, error``: a file the extractor
-    fails on keeps its error and a null text instead of failing the job.
-    """
-    stored = read_table(spark, data_dir, "stored_files")
-    name = FS.file_name(F.col("path"))
-    others = stored.where(~FS.extension(name).isin(*FS.TEXT_EXTENSIONS)).select(
-        "path", name.alias("fileName"), "content")
-    return FS.extract_texts(others, extractor)
-
-
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents exported as ';'-delimited text with a header, then read back."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

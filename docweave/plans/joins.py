@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup tables up to this many rows are shipped to every executor; larger
-# ones are joined by shuffle (sort-merge or shuffle-hash, as Catalyst picks).
+# Lookup tables up to this many rows and bytes are shipped to every executor;
+# larger ones are joined by shuffle (sort-merge or shuffle-hash, as Catalyst picks).
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 128 << 20
 
 
 def small_side(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -17,7 +18,12 @@ def small_side(lookup: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFra
     when the lookup turns out to be large; in that case the join falls back
     to a shuffle join and the data is never collected in one place.
     """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
+    width = F.lit(16 * len(lookup.columns))
+    for name, kind in lookup.dtypes:
+        if kind == "string":
+            width = width + F.coalesce(F.octet_length(name), F.lit(0))
+    rows, size = lookup.limit(max_rows + 1).agg(F.count("*"), F.sum(width.cast("bigint"))).first()
+    if rows <= max_rows and (size or 0) <= BROADCAST_MAX_BYTES:
         return F.broadcast(lookup)
     return lookup
 

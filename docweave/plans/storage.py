@@ -76,6 +76,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def file_system_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, resolved as Spark does: without one, it lies on the cluster's default file system."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(target).toUri().toString()
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet rows under ``path``, or no rows of ``schema`` when nothing was written yet.
 

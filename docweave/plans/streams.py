@@ -174,8 +174,10 @@ GROUP BY u.batch_start, u.fileName
 
 STREAM_SENTENCE_LEMMAS_SQL = f"""
 {_UPLOAD_DOCS}
-SELECT u."partition", u."offset", l.pos, u.fileName, l.sentence, l.words
+SELECT u."partition", u."offset", f.pos, u.fileName, l.sentence, l.words
 FROM ({corpus.LEMMATIZE_SQL}) l JOIN u USING (doc_id)
+JOIN (SELECT doc_id, sentence, min(pos) AS pos FROM ({corpus.SPLIT_SENTENCES_SQL}) GROUP BY doc_id, sentence) f
+USING (doc_id, sentence)
 """
 
 STREAM_TOP_WORDS_SQL = f"""

@@ -8,13 +8,13 @@ such a DataFrame, so they work the same on a live folder
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.plans.joins import small_side
+from docweave.plans.storage import file_system_uri
 
 # Content types by lower-cased file extension; anything else is
 # application/octet-stream.
@@ -120,13 +120,13 @@ def export_texts(docs: DataFrame, folder: str, name_col: str = "fileName", text_
     object stores alike), so nothing passes through the driver.  Returns
     ``name, bytes`` for every written file.
     """
-    root = folder.rstrip("/")
+    root = file_system_uri(docs.sparkSession, folder)
 
     def write(batches):
         import pandas as pd
         from pyarrow import fs
 
-        filesystem, base = fs.FileSystem.from_uri(root if "://" in root else "file://" + os.path.abspath(root))
+        filesystem, base = fs.FileSystem.from_uri(root)
         filesystem.create_dir(base, recursive=True)
         for batch in batches:
             names, sizes = [], []
@@ -149,13 +149,13 @@ def read_exported_texts(listing: DataFrame, folder: str) -> DataFrame:
     Reading by name (not by listing the folder) also finds files whose
     names start with '.' or '_', which Spark's file sources skip.
     """
-    root = folder.rstrip("/")
+    root = file_system_uri(listing.sparkSession, folder)
 
     def read(batches):
         import pandas as pd
         from pyarrow import fs
 
-        filesystem, base = fs.FileSystem.from_uri(root if "://" in root else "file://" + os.path.abspath(root))
+        filesystem, base = fs.FileSystem.from_uri(root)
         for batch in batches:
             texts = []
             for name in batch["name"]:

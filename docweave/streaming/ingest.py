@@ -4,7 +4,8 @@ Per micro-batch of new files (``binaryFile`` rows: path, modificationTime,
 length, content):
 
 1. validate the uploads (no '..' in the path; a later upload of a name
-   replaces an earlier one) and quarantine the rejected files;
+   replaces an earlier one, also one of an earlier micro-batch) and
+   quarantine the rejected files;
 2. text files (``.txt``, ``.md``) are decoded as UTF-8; other files go to
    the extractor, a plain Python function from bytes to text run inside the
    tasks by ``mapInPandas``, whose failures are kept per file;
@@ -27,6 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docweave.plans.storage import read_or_empty
 from docweave.sources import files as FS
 from docweave.sources import messages as M
 from docweave.streaming.batches import overwrite_partitions
@@ -34,6 +36,7 @@ from docweave.streaming.changelog import ChangeLog
 
 DOCUMENT_SCHEMA = ("fileName string, size bigint, fileContent string, uuid string, "
                    "modificationTime timestamp, path string")
+ACCEPTED_SCHEMA = "path string, modificationTime timestamp, length bigint, micro_batch bigint"
 UPLOAD_TOPIC = "file-upload"
 
 
@@ -58,11 +61,16 @@ class IngestJob:
         """Handle one micro-batch of new files (the ``foreachBatch`` body)."""
         self.spark = batch.sparkSession
         tag = F.lit(batch_id).cast("bigint").alias("micro_batch")
-        checked = FS.validate_uploads(batch, keep=("length", "content")).persist(StorageLevel.MEMORY_AND_DISK)
+        files = batch.select("path", "modificationTime", "length", "content").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            overwrite_partitions(checked.where(~F.col("accepted")).drop("content").select("*", tag),
+            known = self._accepted_before(files, batch_id)
+            both = files.withColumn("known", F.lit(False)).unionByName(known, allowMissingColumns=True)
+            checked = FS.validate_uploads(both, keep=("length", "content", "known"))
+            overwrite_partitions(checked.where(~F.col("accepted")).drop("content", "known").select("*", tag),
                                  self.path("quarantine"), ["micro_batch"])
-            accepted = checked.where(F.col("accepted"))
+            accepted = checked.where(F.col("accepted") & ~F.col("known"))
+            overwrite_partitions(accepted.select("path", "modificationTime", "length", tag), self.path("accepted"),
+                                 ["micro_batch"])
             is_text = FS.extension(F.col("fileName")).isin(*FS.TEXT_EXTENSIONS)
             texts = accepted.where(is_text).select(
                 "fileName", F.col("length").alias("size"), FS.utf8_text(F.col("content")).alias("fileContent"),
@@ -75,7 +83,15 @@ class IngestJob:
             overwrite_partitions(FS.extract_texts(accepted.where(~is_text), self.extractor).select("*", tag),
                                  self.path("extracted"), ["micro_batch"])
         finally:
-            checked.unpersist()
+            files.unpersist()
+
+    def _accepted_before(self, files: DataFrame, batch_id: int) -> DataFrame:
+        """The newest upload that earlier micro-batches accepted under each name in ``files``."""
+        name = FS.file_name(F.col("path")).alias("fileName")
+        log = read_or_empty(self.spark, self.path("accepted"), ACCEPTED_SCHEMA).where(F.col("micro_batch") < batch_id)
+        same = log.select("*", name).join(files.select(name), "fileName", "left_semi")
+        newest = same.groupBy("fileName").agg(F.max(F.struct("modificationTime", "path", "length")).alias("newest"))
+        return newest.select("newest.*", F.lit(True).alias("known"))
 
     def _publish(self, texts: DataFrame, tag) -> None:
         messages = M.upload_messages(texts, "modificationTime")

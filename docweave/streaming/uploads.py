@@ -8,10 +8,10 @@ asked for.  Per micro-batch:
 1. decode the messages; undecodable ones go to quarantine with their raw
    value (``quarantine/micro_batch=N``);
 2. store the decoded messages under ``store/micro_batch=N`` and the windows
-   they fall in under ``windows/micro_batch=N`` (a small log);
+   they fall in under ``windows/day=D/micro_batch=N`` (a small log);
 3. read back every stored message of the windows this micro-batch touched,
-   opening only the store partitions the log names for them, one copy per
-   message;
+   opening only the log of their days and the store partitions it names for
+   them, one copy per message;
 4. compute the asked-for outputs of those windows into
    ``<output>/micro_batch=N`` and publish their messages.
 
@@ -47,10 +47,11 @@ SENTENCE_ORDER = ("timestamp", "partition", "offset", "pos")
 SENTENCE_TABLE_SCHEMA = ("fileName string, totalStems int, sentenceLength int, sentence string, "
                          "wordArray array<string>, timestamp timestamp, partition int, offset bigint, pos int")
 
-# Up to this many touched windows are named in the store filter, so only
-# their partitions are listed and read; beyond it (a backfill spanning many
-# windows) the store is semi-joined with the touched windows instead.
-MAX_LISTED_WINDOWS = 10_000
+# A folder topic deals its messages over this many partitions.
+TOPIC_PARTITIONS = 64
+# Offsets of one micro-batch in a partition of a folder topic start at a multiple of this.
+BATCH_OFFSETS = 1 << 36
+DAY_SECONDS = 86_400
 
 MESSAGE_KEYS = ("batch_key", "partition", "offset", "timestamp", "fileName")
 
@@ -100,22 +101,22 @@ class UploadJob:
                 "partition", "offset", "timestamp", "value", "micro_batch"), self.path("quarantine"), ["micro_batch"])
             valid = decoded.where(F.col("valid")).select(*MESSAGE_KEYS, "fileContent", "micro_batch")
             overwrite_partitions(valid, self.path("store"), ["micro_batch"])
-            windows = valid.select("batch_key").distinct().withColumn("micro_batch", tag)
-            overwrite_partitions(windows.coalesce(1), self.path("windows"), ["micro_batch"])
+            day = F.floor(F.col("batch_key") / DAY_SECONDS).cast("int")
+            windows = valid.select("batch_key").distinct().select("batch_key", day.alias("day"), tag.alias("micro_batch"))
+            overwrite_partitions(windows.coalesce(1), self.path("windows"), ["day", "micro_batch"])
+            days = [r[0] for r in valid.select(day).distinct().collect()]
         finally:
             decoded.unpersist()
-        log = read_or_empty(spark, self.path("windows"), "batch_key bigint, micro_batch bigint")
-        touched = log.where(F.col("micro_batch") == batch_id).select("batch_key")
-        listed = [r[0] for r in touched.limit(MAX_LISTED_WINDOWS + 1).collect()]
-        if not listed:
+        if not days:
             return
-        small = len(listed) <= MAX_LISTED_WINDOWS
-        in_touched = F.col("batch_key").isin(listed) if small else None
-        holders = log.where(in_touched) if small else log.join(touched, "batch_key", "left_semi")
+        log = spark.read.schema("batch_key bigint, day int, micro_batch bigint").option("basePath", self.path("windows"))
+        log = log.parquet(*[f"{self.path('windows')}/day={d}" for d in sorted(days)])
+        touched = log.where(F.col("micro_batch") == batch_id).select("batch_key")
+        holders = log.join(touched, "batch_key", "left_semi")
         sources = sorted(r[0] for r in holders.select("micro_batch").distinct().collect())
         store = self.path("store")
         stored = spark.read.option("basePath", store).parquet(*[f"{store}/micro_batch={m}" for m in sources])
-        stored = stored.where(in_touched) if small else stored.join(touched, "batch_key", "left_semi")
+        stored = stored.join(touched, "batch_key", "left_semi")
         self.write_windows(stored.dropDuplicates(["partition", "offset"]).drop("micro_batch"), batch_id)
 
     # -- the results of whole windows -------------------------------------
@@ -134,7 +135,8 @@ class UploadJob:
         cached = []
         try:
             if wanted & {"top_words", "sentence_lemmas", "document_stats"} or self.sentence_table_key:
-                sets = nlp.sentence_word_sets(texts, self.stop, MESSAGE_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
+                sentences = nlp.first_sentence_rows(texts, MESSAGE_KEYS)
+                sets = nlp.word_sets(sentences, self.stop, MESSAGE_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
                 cached.append(sets)
                 if "document_stats" in wanted:
                     stats = sets.groupBy("batch_key", "fileName").agg(
@@ -170,12 +172,14 @@ class UploadJob:
         if self.publish_format == "kafka":
             M.publish(messages, "kafka", {**self.publish_options, "topic": TOPICS[output]})
             return
-        # A folder topic keeps the message schema, so a consumer reads it like the broker's topic;
-        # the broker would assign partition and offset, a folder has none.
-        topic = messages.select(
-            "key", "value", F.lit(TOPICS[output]).alias("topic"), F.lit(None).cast("int").alias("partition"),
-            F.lit(None).cast("bigint").alias("offset"), key_start(F.col("batch_key")).alias("timestamp"),
-            F.lit(0).alias("timestampType"), tag)
+        # A folder topic keeps the message schema, so a consumer reads it like the broker's topic.
+        # Offsets follow from the messages alone: a replayed micro-batch gives each the same one.
+        dealt = messages.withColumn("partition", F.pmod(F.hash("batch_key", "key", "value"), F.lit(TOPIC_PARTITIONS)))
+        place = F.row_number().over(Window.partitionBy("partition").orderBy("batch_key", "key", "value"))
+        topic = dealt.select(
+            "key", "value", F.lit(TOPICS[output]).alias("topic"), "partition",
+            (F.lit(self._batch_id).cast("bigint") * BATCH_OFFSETS + place - 1).alias("offset"),
+            key_start(F.col("batch_key")).alias("timestamp"), F.lit(0).alias("timestampType"), tag)
         overwrite_partitions(topic, self.path(f"topics/{TOPICS[output]}"), ["micro_batch"])
 
     def _upsert_sentences(self, lemmas: DataFrame) -> None:

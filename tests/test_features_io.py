@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from docweave.operators import features as FT
 from docweave.plans import features, files, messages, pages, tables
+from docweave.sources import files as FS
 from docweave.sources import html
 from docweave.sources.tables import read_table
 from tests.conftest import data_dir
@@ -146,23 +147,17 @@ def test_plans_keep_python_out(spark, name):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_binary_extraction_keeps_errors_per_file(spark):
-    d = data_dir("sf0.001")
-    stored = {r.path: bytes(r.content) for r in read_table(spark, d, "stored_files").collect()}
-    got = files.binary_text_extract(spark, d).collect()
-    assert got and all(not r.fileName.lower().endswith((".txt", ".md")) for r in got)
-    for r in got:
-        assert r.error is None and r.fileContent == stored[r.path].decode("utf-8", errors="replace")
+def test_extractor_errors_stay_with_their_file(spark):
+    # Made-up file contents: one starts like a PDF, one is broken UTF-8.
+    rows = [("/in/a.pdf", "a.pdf", bytearray(b"%PDF text")), ("/in/b.bin", "b.bin", bytearray(b"caf\xe9"))]
+    stored = spark.createDataFrame(rows, "path string, fileName string, content binary")
+    assert {r.fileName: (r.fileContent, r.error) for r in FS.extract_texts(stored).collect()} == {
+        "a.pdf": ("%PDF text", None), "b.bin": ("caf\ufffd", None)}
 
     def picky(data: bytes) -> str:
         if data[:4] != b"%PDF":
             raise ValueError("not a PDF")
         return data.decode("latin-1")
 
-    checked = files.binary_text_extract(spark, d, picky).collect()
-    assert {r.path for r in checked} == {r.path for r in got}
-    for r in checked:
-        if stored[r.path][:4] == b"%PDF":
-            assert r.error is None and r.fileContent == stored[r.path].decode("latin-1")
-        else:
-            assert r.fileContent is None and r.error == "ValueError: not a PDF"
+    assert {r.fileName: (r.fileContent, r.error) for r in FS.extract_texts(stored, picky).collect()} == {
+        "a.pdf": ("%PDF text", None), "b.bin": (None, "ValueError: not a PDF")}

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from docweave.plans import streams
+from docweave.sources import files as FS
 from docweave.sources import messages as M
-from docweave.streaming import results, uploads
+from docweave.streaming import ingest, results, uploads
 from tests.conftest import data_dir, duck, rows_of, sql_rows
 
 UTC = dt.timezone.utc
@@ -183,7 +184,6 @@ def test_stream_jobs_against_sql(spark, name):
 
 
 def test_ingest_equals_batch_composition(spark):
-    from docweave.sources import files as FS
     from docweave.sources.tables import read_table
 
     d = data_dir("sf0.001")
@@ -230,3 +230,39 @@ def test_late_messages_and_broken_first_batches(spark, scratch):
     assert sorted(r.fileName for r in spark.read.parquet(job.path("store")).collect()) == ["c.txt", "late.txt"]
     assert [r.fileName for r in uploads.read_output(job, "document_stats").collect()] == ["late.txt"]
     assert spark.read.parquet(job.path("quarantine")).count() == 3
+
+
+def test_published_statistics_all_reach_the_history(spark, scratch):
+    # Made-up uploads; "A b." comes twice, so the last sentence is the third of its message.
+    texts = ["A b. A b. C d."] + [f"Dog {i} ran." for i in range(5)]
+    stage(spark, f"{scratch}/topic", [[upload(i, i, doc(f"{i}.txt", t)) for i, t in enumerate(texts)]])
+    job = job_for(spark, f"{scratch}/job")
+    run(job, spark, f"{scratch}/topic", f"{scratch}/job/checkpoint")
+    published = job.path(f"topics/{uploads.TOPICS['document_stats']}")
+    before = rows_of(spark.read.parquet(published).select("partition", "offset", "key", "value"))
+    job.process(spark.read.schema(M.MESSAGE_SCHEMA).parquet(f"{scratch}/topic/file-0"), 0)
+    assert rows_of(spark.read.parquet(published).select("partition", "offset", "key", "value")) == before
+    stream = M.read_topic_stream(spark, "parquet", {"recursiveFileLookup": "true"}, "earliest", path=published)
+    results.start_history(stream, f"{scratch}/history", f"{scratch}/ck", {"availableNow": True}).awaitTermination()
+    history = results.read_history(spark, f"{scratch}/history").collect()
+    assert sorted(r.fileName for r in history) == [f"{i}.txt" for i in range(6)]
+    lemmas = uploads.read_output(job, "sentence_lemmas").where("fileName = '0.txt'").collect()
+    assert sorted((r.pos, r.sentence) for r in lemmas) == [(0, "A b."), (2, "C d.")]
+
+
+def test_ingest_rejects_replaced_files_of_earlier_batches(spark, scratch):
+    job = ingest.IngestJob(root=f"{scratch}/ingest")
+
+    def files(*rows):
+        return spark.createDataFrame([(path, T0 + dt.timedelta(hours=h), len(text), bytearray(text)) for path, h, text in rows],
+                                     FS.BINARY_FILE_SCHEMA)
+
+    first = files(("/a/x.txt", 1, b"one"), ("/a/y.txt", 5, b"why"), ("/../z.txt", 1, b"no"))
+    second = files(("/b/x.txt", 2, b"two"), ("/b/y.txt", 4, b"old"), ("/b/n.txt", 4, b"new"))
+    for batch_id, batch in ((0, first), (1, second), (1, second)):
+        job.process(batch, batch_id)
+    rejected = spark.read.parquet(job.path("quarantine")).collect()
+    assert sorted((r.path, r.reason, r.micro_batch) for r in rejected) == [
+        ("/../z.txt", "invalid path", 0), ("/a/x.txt", "replaced", 1), ("/b/y.txt", "replaced", 1)]
+    assert {r.fileName: r.fileContent for r in job.document_rows().collect()} == {"x.txt": "two", "y.txt": "why", "n.txt": "new"}
+    assert spark.read.parquet(job.path("topics/file-upload")).count() == 4

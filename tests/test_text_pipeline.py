@@ -113,3 +113,12 @@ def test_plan_has_no_python_and_one_document_shuffle(spark):
     plan = corpus.word_count(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
+
+
+def test_long_tokens_and_sentences(spark):
+    token, words = "a" + ".b" * 16_000, [f"w{i}" for i in range(20_000)]
+    docs = spark.createDataFrame([(1, token), (2, " ".join(words) + ".")], "doc_id bigint, text string")
+    stop = spark.createDataFrame([(".",)], "word string")
+    sets = {r.doc_id: r for r in nlp.sentence_word_sets(docs, stop).collect()}
+    assert sets[1].words == [token]
+    assert sets[2].words == sorted(words) and sets[2].sentence == " ".join(words) + "."
