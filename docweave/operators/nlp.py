@@ -199,6 +199,22 @@ def sentence_lemma_rows(docs: DataFrame, stop: DataFrame, lexicon: DataFrame, di
     return lemmas.select(*keys, "pos", F.coalesce("lemma", "word").alias("word")).distinct()
 
 
+def lemma_counts(docs: DataFrame, stop: DataFrame, lexicon: DataFrame, dictionary: DataFrame,
+                 keys: Sequence[str] = DOC_KEYS) -> DataFrame:
+    """How often each lemma stands in each text: ``keys, word, n``; stop words don't count.
+
+    Sentences end at spaces and no token holds one, so the tokens are taken
+    from the whole text.  Words are counted before the lookups.
+    """
+    found = T.tokens(T.normalize_whitespace(F.col("text")))
+    words = docs.select(*keys, F.explode(found).alias("token")).select(*keys, F.lower("token").alias("word"))
+    counts = words.groupBy(*keys, "word").agg(F.count("*").alias("n"))
+    kept = counts.join(small_side(stop.select("word").distinct()), "word", "left_anti")
+    tagged = kept.join(small_side(tag_lookup(lexicon)), "word", "left")
+    lemmas = tagged.join(small_side(lemma_lookup(dictionary)), ["word", "tag"], "left")
+    return lemmas.groupBy(*keys, F.coalesce("lemma", "word").alias("word")).agg(F.sum("n").alias("n"))
+
+
 def annotate_documents(docs: DataFrame, dictionary: DataFrame, keys: Sequence[str] = DOC_KEYS) -> DataFrame:
     """Document to lemma per token in one pass, order and stop words kept.
 

@@ -76,6 +76,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder and what it holds; callers name only folders that they made themselves."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def file_system_uri(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, resolved as Spark does: without one, it lies on the cluster's default file system."""
     jvm = spark.sparkContext._jvm

@@ -33,14 +33,19 @@ def topic_stream(spark: SparkSession, data_dir: str, table: str, starting: str =
     return M.read_topic_stream(spark, "parquet", {"pathGlobFilter": f"{table}.parquet"}, starting, path=data_dir)
 
 
-def upload_job(spark: SparkSession, data_dir: str, outputs, sentence_table_key=None) -> uploads.UploadJob:
-    """Run the upload stream job with the given outputs over the upload topic; return the job."""
-    job = uploads.UploadJob(
+def new_upload_job(spark: SparkSession, data_dir: str, outputs, sentence_table_key=None) -> uploads.UploadJob:
+    """An upload stream job with the given outputs and the lexicons of ``data_dir``, in a new folder."""
+    return uploads.UploadJob(
         root=new_work_path(spark, "upload-stream"),
         stop=nlp.load_stop_words(read_table(spark, data_dir, "stop_lists")),
         lexicon=read_table(spark, data_dir, "tag_lexicon"),
         dictionary=read_table(spark, data_dir, "lemma_dict"),
         outputs=tuple(outputs), sentence_table_key=sentence_table_key)
+
+
+def upload_job(spark: SparkSession, data_dir: str, outputs, sentence_table_key=None) -> uploads.UploadJob:
+    """Run the upload stream job with the given outputs over the upload topic; return the job."""
+    job = new_upload_job(spark, data_dir, outputs, sentence_table_key)
     uploads.start(job, topic_stream(spark, data_dir, "upload_events"), trigger=AVAILABLE_NOW).awaitTermination()
     return job
 

@@ -8,7 +8,10 @@ The merge is one aggregation with ``max_by`` partial per task, and a filter
 on key columns is pushed below it to the scan, so a lookup by key reads
 little.  :meth:`ChangeLog.compact` writes the merged table as a new base
 version and records the last micro-batch it covers; readers then read that
-base plus only the newer log partitions.  Nothing is ever deleted.
+base plus only the newer log partitions.  :meth:`ChangeLog.remove_superseded`
+then frees the storage of the writes that the base covers.  The order columns
+stay in the base, so a change that arrives after a compaction still loses
+against a newer row.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.operators.keyed import last_write_wins
-from docweave.plans.storage import VersionedTable, path_exists, read_or_empty
+from docweave.plans.storage import VersionedTable, path_exists, read_or_empty, remove_folder
 from docweave.streaming.batches import overwrite_partitions
 
 
@@ -31,6 +34,9 @@ class ChangeLog:
         self.order = list(order)
         self.schema = schema
         self.base = VersionedTable(spark, f"{self.root}/base")
+        # Micro-batches and base versions that this object wrote: all that it may remove.
+        self._logged: set[int] = set()
+        self._versions: set[str] = set()
 
     @property
     def columns(self) -> list[str]:
@@ -40,6 +46,7 @@ class ChangeLog:
         """Record the changes of micro-batch ``batch_id``, replacing any earlier attempt of it."""
         tagged = changes.select(*self.columns, F.lit(batch_id).cast("bigint").alias("micro_batch"))
         overwrite_partitions(tagged, f"{self.root}/log", ["micro_batch"])
+        self._logged.add(batch_id)
 
     def _covered(self) -> int:
         """The last micro-batch folded into the newest base version (-1 when none)."""
@@ -70,3 +77,19 @@ class ChangeLog:
         version = self.base.write(merged)
         self.spark.createDataFrame([(through,)], "through bigint").write.parquet(
             f"{self.root}/marks/{version.rsplit('/', 1)[-1]}")
+        self._versions.add(version)
+
+    def remove_superseded(self) -> None:
+        """Delete the logged changes and older base versions that the newest base covers.
+
+        Only what this object wrote goes; files of earlier runs stay, and
+        readers pass them over.  A frame read before the compaction must be
+        read again afterwards, as its files may be gone.
+        """
+        covered, newest = self._covered(), self.base.current_path()
+        for batch_id in sorted(b for b in self._logged if b <= covered):
+            remove_folder(self.spark, f"{self.root}/log/micro_batch={batch_id}")
+            self._logged.discard(batch_id)
+        for version in sorted(self._versions - {newest}):
+            remove_folder(self.spark, version)
+            self._versions.discard(version)

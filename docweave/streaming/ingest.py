@@ -36,6 +36,7 @@ from docweave.streaming.changelog import ChangeLog
 
 DOCUMENT_SCHEMA = ("fileName string, size bigint, fileContent string, uuid string, "
                    "modificationTime timestamp, path string")
+QUARANTINE_SCHEMA = "path string, fileName string, reason string"
 ACCEPTED_SCHEMA = "path string, modificationTime timestamp, length bigint, micro_batch bigint"
 UPLOAD_TOPIC = "file-upload"
 
@@ -100,6 +101,19 @@ class IngestJob:
             return
         overwrite_partitions(messages.select("*", tag), self.path(f"topics/{UPLOAD_TOPIC}"), ["micro_batch"])
 
+    def quarantined(self) -> DataFrame:
+        """Every file not kept: ``path, fileName, reason, replaced_by``.
+
+        A file replaced in one micro-batch may have been replaced by one that
+        was itself replaced later; each names the upload kept in the end.
+        """
+        rows = read_or_empty(self.spark, self.path("quarantine"), QUARANTINE_SCHEMA).dropDuplicates(["path"])
+        accepted = read_or_empty(self.spark, self.path("accepted"), ACCEPTED_SCHEMA)
+        kept = accepted.groupBy(FS.file_name(F.col("path")).alias("fileName")).agg(
+            F.max(F.struct("modificationTime", "path"))["path"].alias("kept"))
+        replaced_by = F.when(F.col("reason") == "replaced", F.col("kept")).alias("replaced_by")
+        return rows.join(kept, "fileName", "left").select("path", "fileName", "reason", replaced_by)
+
     def document_rows(self) -> DataFrame:
         """The document table with the upload message key of each row."""
         table = self.documents.read()

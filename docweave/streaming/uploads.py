@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
@@ -83,7 +84,7 @@ class UploadJob:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    @property
+    @cached_property
     def sentence_table(self) -> ChangeLog:
         key = self.sentence_table_key or SENTENCE_TABLE_KEY
         return ChangeLog(self.stop.sparkSession, self.path("sentence_table"), key, SENTENCE_ORDER, SENTENCE_TABLE_SCHEMA)
