@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from docweave.plans.session import ensure_checkpoint_dir
 
 DAMPING = 0.85
-MAX_ROUNDS = 30
+#: Share of its own score by which a host may still grow when the rounds end.
 TOLERANCE = 1e-6
 _LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -46,24 +46,23 @@ def host_edges(pages: DataFrame) -> DataFrame:
 def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank ``host, score`` over ``edges``, restarting at ``seeds`` (``host``), which share a weight of 1.
 
-    Ends when no host's score moves by more than TOLERANCE.  Each round is a
-    join and a sum over host pairs and is cut off by a checkpoint.
+    Each round passes on what the last one added, and the rounds end when no
+    host's score grows by more than TOLERANCE of itself.  That holds for small
+    scores as for large ones, so neither the number of seeds nor the distance
+    from them changes the order of two scores.  A round is a join and a sum
+    over host pairs and is cut off by a checkpoint.
     """
     count = seeds.count()
-    start = seeds.select("host", F.lit((1 - DAMPING) / max(count, 1)).alias("score"))
+    start = F.lit((1 - DAMPING) / max(count, 1))
     out = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     shares = edges.join(out, "source").select("source", "target", (F.col("weight") / F.col("total")).alias("share")).checkpoint()
-    scores = start = start.checkpoint()
-    for _ in range(MAX_ROUNDS):
-        moved = scores.join(shares, scores.host == shares.source).select(
-            F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
-        new = start.union(moved).groupBy("host").agg(F.sum("score").alias("score")).checkpoint()
-        change = new.join(scores.withColumnRenamed("score", "old"), "host", "left").agg(
-            F.max(F.abs(F.col("score") - F.coalesce("old", F.lit(0.0))))).first()[0]
-        scores = new
-        if (change or 0) <= TOLERANCE:
-            break
-    return scores
+    scores = seeds.select("host", start.alias("score"), start.alias("added")).checkpoint()
+    while not scores.where(F.col("added") > TOLERANCE * F.col("score")).isEmpty():
+        moved = scores.where("added > 0").join(shares, scores.host == shares.source).select(
+            F.col("target").alias("host"), F.lit(0.0).alias("score"), (DAMPING * F.col("added") * F.col("share")).alias("added"))
+        scores = scores.select("host", "score", F.lit(0.0).alias("added")).union(moved).groupBy("host").agg(
+            (F.sum("score") + F.sum("added")).alias("score"), F.sum("added").alias("added")).checkpoint()
+    return scores.drop("added")
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:

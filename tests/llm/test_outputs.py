@@ -145,6 +145,31 @@ def test_url_verdicts(spark):
     assert links.judge_urls(spark.createDataFrame([], "page_id int, url string, html string"), rules).count() == 0
 
 
+def test_verdicts_are_those_of_converged_scores(spark):
+    # Invented hosts, each linked to later ones, a few also back; the first are trusted (org), the last blocked (com).
+    numbers = np.random.default_rng(6)
+    names = [f"h{i}.{'org' if i < 3 else 'com' if i > 36 else 'net'}" for i in range(40)]
+    targets = [({min(i + int(d), 39) for d in numbers.integers(1, 9, 3)} | ({i - 3} if i in (9, 19) else set())) - {i}
+               for i in range(40)]
+    rows = [(f"http://{name}/", page(*(names[t] for t in to))) for name, to in zip(names, targets)]
+    alone = spark.range(200_000).selectExpr("concat('http://s', id, if(id % 2 = 0, '.org/', '.com/')) AS url", "'' AS html")
+    rules = [links.Rule("allow", "org/"), links.Rule("block", "com/")]
+    pages = spark.createDataFrame(rows, "url string, html string").union(alone)
+    found = {r.host: r for r in links.judge_urls(pages, rules).where("host like 'h%'").collect()}
+
+    def converged(matrix, seeds):
+        shares = matrix / np.maximum(matrix.sum(1, keepdims=True), 1)
+        start = np.isin(np.arange(40), seeds) * (1 - links.DAMPING) / (100_000 + len(seeds))
+        return np.linalg.solve(np.eye(40) - links.DAMPING * shares.T, start)
+
+    matrix = np.array([[float(t in to) for t in range(40)] for to in targets])
+    trust, distrust = converged(matrix, [0, 1, 2]), converged(matrix.T, [37, 38, 39])
+    wanted = {name: "block" if distrust[i] > trust[i] else "allow" for i, name in enumerate(names) if 3 <= i <= 36}
+    assert {name: found[name].verdict for name in wanted} == wanted and len(set(wanted.values())) == 2
+    assert [found[name].trust for name in names] == pytest.approx(trust, rel=1e-4, abs=1e-15)
+    assert [found[name].distrust for name in names] == pytest.approx(distrust, rel=1e-4, abs=1e-15)
+
+
 def test_archive_audit_finds_the_damaged_records(spark, scratch):
     rows = [(i, f"http://a.org/{i}", None if i % 9 == 0 else "page " * i) for i in range(80)] + [(None, None, "x"), (5, "u", "y")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2)
