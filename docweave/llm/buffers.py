@@ -35,11 +35,11 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             first = last
 
 
-def text_slices(text: str, size: int = 1 << 20) -> Iterator[str]:
-    """``text`` in slices of about ``size`` characters, cut only before spaces and line feeds."""
+def text_slices(text: str, size: int = 1 << 20, before: re.Pattern[str] = _CUT) -> Iterator[str]:
+    """``text`` in slices of about ``size`` characters, cut only ``before`` matches (spaces and line feeds)."""
     first = 0
     while len(text) - first > size:
-        cut = _CUT.search(text, first + size)
+        cut = before.search(text, first + size)
         if cut is None:
             break
         yield text[first: cut.start()]

@@ -6,7 +6,9 @@ for MinHash.  Items are put in classes by size (powers of two); for each
 class the documents are cut into stretches of twice that size which overlap
 by half, so every place that can hold an item lies whole in one.  A stretch
 that shares any of its minima with an item makes the pair a candidate, and
-candidates are checked by exact containment of the item's shingles.
+candidates are checked by exact containment of the item's shingles.  Items of
+a few shingles, too small a share of any stretch, are looked up by the
+shingles themselves.
 """
 
 from __future__ import annotations
@@ -28,10 +30,18 @@ SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 #: Hash functions; an item with 0.8 of its shingles in a stretch is missed once in about 25,000 times.
 HASHES = 48
+#: Items of so many shingles or fewer are candidates wherever one of their shingles occurs.
+FEW_SHINGLES = 4
 #: Item text that is searched for in one pass over the documents.
 PASS_BYTES = 32 << 20
 MEMORY_WORDS = 500_000
 _NOT_WORD = re.compile(r"[\W_]+")
+#: Scripts without spaces between words: Thai to Burmese, Khmer, Tai and Balinese, Han, kana, Bopomofo, Yi and Javanese.
+_UNSPACED = ("\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u1b00-\u1b7f\u2e80-\u2fdf\u3005-\u3007"
+             "\u3040-\u312f\u31a0-\u31bf\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\ua000-\ua4cf\ua980-\ua9ff\uaa60-\uaa7f"
+             "\uf900-\ufaff\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff")
+_LETTER = re.compile(f"([{_UNSPACED}])")
+_CUT = re.compile(f"[ \n{_UNSPACED}]")
 _FACTORS = np.random.default_rng(5).integers(0, 1 << 63, HASHES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _FILTER_BITS = 20
 MATCHES = "_doc long, _hash long, doc_id long, item_id long, containment double"
@@ -49,10 +59,13 @@ class Shingler:
         return xxhash.xxh64_intdigest(plain) or 1 if plain else 0
 
     def hashes(self, text: str | None) -> np.ndarray:
-        """One hash per run of ``shingle`` words, in order.  Case and signs don't count; words of signs alone are dropped."""
+        """One hash per run of ``shingle`` words, in order.  Case and signs don't count; words of signs alone are dropped.
+
+        Each letter of a script without spaces is a word.
+        """
         found = []
-        for part in text_slices(text or ""):
-            words = part.split()
+        for part in text_slices(text or "", before=_CUT):
+            words = (part if part.isascii() else " ".join(_LETTER.split(part))).split()
             if len(self.known) > MEMORY_WORDS:
                 self.known.clear()
             for word in {w for w in words if w not in self.known}:
@@ -66,6 +79,26 @@ class Shingler:
         return shingles
 
 
+class Lookup:
+    """Finds the items that any of given hashes belongs to."""
+
+    def __init__(self, hashes: np.ndarray, members: np.ndarray):
+        order = np.argsort(hashes)
+        self.known, self.members = hashes[order], members[order]
+        self.seen = np.zeros(1 << _FILTER_BITS, bool)
+        self.seen[hashes >> np.uint64(64 - _FILTER_BITS)] = True
+
+    def pairs(self, values: np.ndarray, rows: np.ndarray) -> set[tuple[int, int]]:
+        """Pairs of a row and an item for ``values``, whose last axis runs along ``rows``."""
+        found: set[tuple[int, int]] = set()
+        at = np.nonzero(self.seen[values >> np.uint64(64 - _FILTER_BITS)])
+        values, rows = values[at], rows[at[-1]]
+        low, high = np.searchsorted(self.known, values), np.searchsorted(self.known, values, "right")
+        for i in np.flatnonzero(high > low):
+            found.update((int(rows[i]), int(m)) for m in self.members[low[i]: high[i]])
+        return found
+
+
 class Items:
     """The items of one pass: their distinct shingles and, by size class, their minima."""
 
@@ -73,20 +106,21 @@ class Items:
         shingler = Shingler(shingle)
         items = [(i, np.unique(shingler.hashes(text))) for i, text in texts]
         self.items = [(i, s) for i, s in items if len(s)]
+        few: list[int] = []
         classes: dict[int, list[int]] = {}
         for at, (_, shingles) in enumerate(self.items):
-            classes.setdefault(max(3, (len(shingles) - 1).bit_length()), []).append(at)
-        self.classes = {}
-        for size, members in sorted(classes.items()):
-            minima = np.concatenate([(self.items[m][1][:, None] * _FACTORS).min(0) for m in members])
-            order = np.argsort(minima)
-            seen = np.zeros(1 << _FILTER_BITS, bool)
-            seen[minima >> np.uint64(64 - _FILTER_BITS)] = True
-            self.classes[size] = minima[order], np.repeat(members, HASHES)[order], seen
+            own = few if len(shingles) <= FEW_SHINGLES else classes.setdefault(max(3, (len(shingles) - 1).bit_length()), [])
+            own.append(at)
+        self.few = Lookup(np.concatenate([self.items[m][1] for m in few]),
+                          np.repeat(few, [len(self.items[m][1]) for m in few])) if few else None
+        self.classes = {size: Lookup(np.concatenate([(self.items[m][1][:, None] * _FACTORS).min(0) for m in members]),
+                                     np.repeat(members, HASHES)) for size, members in classes.items()}
 
     def candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs of a document (row of ``offsets``) and an item that share a minimum in some stretch."""
+        """Pairs of a document (row of ``offsets``) and an item that share a minimum in some stretch, or one of few shingles."""
         pairs: set[tuple[int, int]] = set()
+        if self.few and len(shingles):
+            pairs = self.few.pairs(shingles, np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)))
         if not self.classes or not len(shingles):
             return pairs
         level, last = min(self.classes), max(self.classes)
@@ -97,15 +131,10 @@ class Items:
         minima = np.stack([np.minimum.reduceat(shingles * factor, starts) for factor in _FACTORS])
         while True:
             if level in self.classes:
-                known, members, seen = self.classes[level]
                 stretch = minima.copy()
                 together = rows[1:] == rows[:-1]
                 stretch[:, :-1][:, together] = np.minimum(minima[:, :-1], minima[:, 1:])[:, together]
-                which, where = np.nonzero(seen[stretch >> np.uint64(64 - _FILTER_BITS)])
-                values = stretch[which, where]
-                low, high = np.searchsorted(known, values), np.searchsorted(known, values, "right")
-                for i in np.flatnonzero(high > low):
-                    pairs.update((int(rows[where[i]]), int(m)) for m in members[low[i]: high[i]])
+                pairs |= self.classes[level].pairs(stretch, rows)
             if level >= last:
                 return pairs
             firsts = np.flatnonzero(place % 2 == 0)

@@ -127,6 +127,21 @@ def test_leaks_equal_exact_containment(spark):
     assert decontamination.drop_leaks(rows, benchmark.limit(0)).count() == len(docs)
 
 
+def test_short_and_unspaced_items_are_found_everywhere():
+    items = [(i, words(5 + i % 4, 200 + i)) for i in range(400)]
+    # Random letters of Han, kana and Thai; the texts have no meaning.
+    letters = [chr(c) for first in (0x4E00, 0x3042, 0x0E01) for c in range(first, first + 40)]
+    items += [(i, "".join(random.Random(i).choices(letters, k=5 + i % 30))) for i in range(400, 500)]
+    known = decontamination.Items(items, 5)
+    texts = [f"{words(200, 1000 + i)} {text} {words(200, 2000 + i)}" if i < 400 else f"{letters[i % 9] * 50}{text}{letters[i % 7] * 50}"
+             for i, text in items]
+    hashes = [decontamination.Shingler(5).hashes(text) for text in texts]
+    found = known.candidates(np.concatenate(hashes), np.cumsum([0, *map(len, hashes)]))
+    assert {(i, i) for i in range(500)} <= found
+    long_one = "".join(letters) * 20_000
+    assert len(decontamination.Shingler(5).hashes(long_one)) == len(long_one) - 4
+
+
 def test_languages_of_held_out_texts(spark):
     # Two invented languages with other letter habits.
     alphabets = {"aa": "aeioklmn", "bb": "uyrstzwx"}
