@@ -32,7 +32,7 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 def _word_lists(text: bytes, shingle: int) -> Iterator[list[bytes]]:
     """The words of ``text`` in lists that overlap by ``shingle - 1`` words."""
     held: list[bytes] = []
-    first = 0
+    first, yielded = 0, False
     while len(text) - first > _SLICE:
         cut = text.find(b" ", first + _SLICE)
         if cut < 0:
@@ -40,12 +40,13 @@ def _word_lists(text: bytes, shingle: int) -> Iterator[list[bytes]]:
         words = held + text[first:cut].split()
         if len(words) >= shingle:
             yield words
+            yielded = True
             held = words[len(words) - shingle + 1:]
         else:
             held = words
         first = cut
     words = held + text[first:].split()
-    if first == 0 or len(words) >= shingle:
+    if not yielded or len(words) >= shingle:
         yield words
 
 

@@ -28,7 +28,8 @@ def brute_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-@pytest.mark.parametrize("text", [None, "", " \n", "One", "one TWO", "a b c", words(50, 1), "x " * 600_000])
+@pytest.mark.parametrize("text", [None, "", " \n", "One", "one TWO", "a b c", words(50, 1), "x " * 600_000,
+                                  "x" * 1_100_000 + " ", "x" * 1_100_000 + " y", " " * 1_100_000 + "x y"])
 def test_fingerprint_is_the_majority_of_all_shingles(text):
     assert simhash.fingerprint(text) == brute_fingerprint(text)
 
