@@ -18,13 +18,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docweave.llm.buffers import text_blocks, text_slices
 from docweave.llm.keys import keyed
 from docweave.llm.substrings import refine
+from docweave.llm.words import word_hashes
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -34,8 +34,7 @@ HASHES = 48
 FEW_SHINGLES = 4
 #: Item text that is searched for in one pass over the documents.
 PASS_BYTES = 32 << 20
-MEMORY_WORDS = 500_000
-_NOT_WORD = re.compile(r"[\W_]+")
+_SIGN = re.compile(r"[^\w\s]+|_+")
 #: Scripts without spaces between words: Thai to Burmese, Khmer, Tai and Balinese, Han, kana, Bopomofo, Yi and Javanese.
 _UNSPACED = ("\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u1950-\u19ff\u1a20-\u1aaf\u1b00-\u1b7f\u2e80-\u2fdf\u3005-\u3007"
              "\u3040-\u312f\u31a0-\u31bf\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\ua000-\ua4cf\ua980-\ua9ff\uaa60-\uaa7f"
@@ -47,36 +46,21 @@ _FILTER_BITS = 20
 MATCHES = "_doc long, _hash long, doc_id long, item_id long, containment double"
 
 
-class Shingler:
-    """Shingle hashes of texts; remembers the hashes of the words it has met."""
+def shingle_hashes(text: str | None, shingle: int) -> np.ndarray:
+    """One hash per run of ``shingle`` words, in order.  Case and signs don't count; words of signs alone are dropped.
 
-    def __init__(self, shingle: int):
-        self.shingle = shingle
-        self.known: dict[str, int] = {}
-
-    def _hash(self, word: str) -> int:
-        plain = _NOT_WORD.sub("", word.lower())
-        return xxhash.xxh64_intdigest(plain) or 1 if plain else 0
-
-    def hashes(self, text: str | None) -> np.ndarray:
-        """One hash per run of ``shingle`` words, in order.  Case and signs don't count; words of signs alone are dropped.
-
-        Each letter of a script without spaces is a word.
-        """
-        found = []
-        for part in text_slices(text or "", before=_CUT):
-            words = (part if part.isascii() else " ".join(_LETTER.split(part))).split()
-            if len(self.known) > MEMORY_WORDS:
-                self.known.clear()
-            for word in {w for w in words if w not in self.known}:
-                self.known[word] = self._hash(word)
-            found.append(np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words)))
-        ids = np.concatenate(found)
-        ids = ids[ids > 0]
-        shingles = ids
-        for later in range(1, self.shingle):
-            shingles = refine(shingles[:-1], ids[later:]) if len(shingles) > 1 else shingles[:0]
-        return shingles
+    Each letter of a script without spaces is a word.
+    """
+    found = []
+    for part in text_slices(text or "", 1 << 18, _CUT):
+        plain = _SIGN.sub("", part.lower())
+        words = (plain if plain.isascii() else _LETTER.sub(r" \1 ", plain)).split()
+        found.append(word_hashes(" ".join(words).encode("utf-8", "replace"))[0])
+    ids = np.concatenate(found)
+    shingles = ids
+    for later in range(1, shingle):
+        shingles = refine(shingles[:-1], ids[later:]) if len(shingles) > 1 else shingles[:0]
+    return shingles
 
 
 class Lookup:
@@ -103,8 +87,7 @@ class Items:
     """The items of one pass: their distinct shingles and, by size class, their minima."""
 
     def __init__(self, texts: list[tuple[int, str]], shingle: int):
-        shingler = Shingler(shingle)
-        items = [(i, np.unique(shingler.hashes(text))) for i, text in texts]
+        items = [(i, np.unique(shingle_hashes(text, shingle))) for i, text in texts]
         self.items = [(i, s) for i, s in items if len(s)]
         few: list[int] = []
         classes: dict[int, list[int]] = {}
@@ -165,9 +148,8 @@ def find_items(docs: DataFrame, items: DataFrame, shingle: int = SHINGLE_WORDS,
 
 def _search(items: Items, shingle: int, least: float):
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler(shingle)
         for block in text_blocks(batches):
-            hashes = [shingler.hashes(text) for text in block.column("text").to_pylist()]
+            hashes = [shingle_hashes(text, shingle) for text in block.column("text").to_pylist()]
             offsets = np.cumsum([0, *map(len, hashes)])
             rows, own = [], {}
             for row, item in sorted(items.candidates(np.concatenate(hashes), offsets)):

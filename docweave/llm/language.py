@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.llm.buffers import text_blocks, text_slices
+from docweave.plans.joins import small_side
 
 PROFILE_GRAMS = 400
 #: Labelled documents that a language's profile is learned from, about.
@@ -73,11 +74,16 @@ class Profiles:
     grams: np.ndarray
     ranks: np.ndarray
 
-    def nearest(self, text: str | None) -> tuple[str, float]:
-        """The language of ``text`` and a score: 1 for a text in profile order, 0 if no n-gram is known."""
+    def nearest(self, text: str | None) -> tuple[str | None, float]:
+        """The language of ``text`` and a score: 1 for a text in profile order, 0 if no n-gram is known.
+
+        Without letters it is UNKNOWN; without any learned language it is null.
+        """
         own = ranked_grams(*gram_counts(text))
-        if not len(own) or not self.languages:
+        if not len(own):
             return UNKNOWN, 0.0
+        if not self.languages:
+            return None, 0.0
         place = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
         missing = self.grams[place] != own
         away = np.abs(self.ranks[:, place] - np.arange(len(own)))
@@ -96,7 +102,8 @@ def learn_profiles(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> P
     """
     known = labelled.where("lang is not null and text is not null")
     share = known.groupBy("lang").agg((F.lit(float(training_docs)) / F.count("*")).alias("share"))
-    chosen = known.join(share, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    # One row a language is sent to the texts; only the chosen ones' n-grams move.
+    chosen = known.join(small_side(share), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -122,7 +129,7 @@ def learn_profiles(labelled: DataFrame, training_docs: int = TRAINING_DOCS) -> P
 
 
 def language_of(text: Column, profiles: Profiles) -> Column:
-    """A struct ``lang_pred, score`` for each whole text; ``und`` and 0 if it is null or has no letter."""
+    """A struct ``lang_pred, score`` for each whole text; UNKNOWN and 0 if it is null or has no letter."""
     @F.arrow_udf("lang_pred string, score double")
     def nearest(texts: pa.Array) -> pa.Array:
         found = [profiles.nearest(text.as_py()) for text in texts]
@@ -133,6 +140,11 @@ def language_of(text: Column, profiles: Profiles) -> Column:
 
 
 def keep_known(docs: DataFrame) -> DataFrame:
-    """``docs`` in a language that their own labels teach; texts without letters or without any known n-gram go."""
+    """``docs`` without those that have no language: null texts and texts without letters.
+
+    The profiles come from the labels of ``docs``.  A text in a script that no
+    labelled document uses stays, as does every text with letters if nothing
+    is labelled.
+    """
     profiles = learn_profiles(docs.select("doc_id", "text", "lang"))
-    return docs.where(language_of(F.col("text"), profiles).getField("score") > 0)
+    return docs.where(~language_of(F.col("text"), profiles).getField("lang_pred").eqNullSafe(UNKNOWN))

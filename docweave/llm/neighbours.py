@@ -138,7 +138,8 @@ def search(vectors: DataFrame, is_query: Column, folder: str, k: int = 10, recal
 
     ``score`` is the Euclidean distance of the original vectors in double
     precision; ties go to the smaller id.  Every row but those with the
-    query's id can be found.  Null, zero and non-finite vectors take no part;
+    query's id can be found, a repeated one as often as it comes; a repeated
+    query is answered once.  Null, zero and non-finite vectors take no part;
     without usable vectors there are no rows.  Neighbouring leaves are searched
     in one task, crowded ones in several.  The rows with their leaves are stored in ``folder``.
     """
@@ -169,20 +170,22 @@ def search(vectors: DataFrame, is_query: Column, folder: str, k: int = 10, recal
 
     def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, blocks, leaves = [], [], []
+            at, blocks, leaves, copies = [], [], [], batch.column("copies").to_pylist()
             for i, query in enumerate(_matrix(batch.column("embedding")) if batch.num_rows else []):
                 seen, chosen = 0, defaultdict(list)
                 for turn, leaf in enumerate(tree.visit(query)):
-                    if turn >= visits and seen > k:
+                    if turn >= visits and seen >= k + copies[i]:
                         break
                     if leaf in sizes:
                         seen += sizes[leaf]
                         chosen[home[leaf]].append(leaf)
                 at, blocks, leaves = at + [i] * len(chosen), blocks + list(chosen), leaves + list(chosen.values())
-            yield pa.record_batch([*[c.take(pa.array(at, pa.int64())) for c in batch.columns], pa.array(blocks, pa.int64()),
-                                   pa.array(leaves, pa.list_(pa.int64()))], names=[*batch.schema.names, "block", "leaves"])
+            asked = [batch.column(c).take(pa.array(at, pa.int64())) for c in ("vec_id", "embedding")]
+            yield pa.record_batch([*asked, pa.array(blocks, pa.int64()), pa.array(leaves, pa.list_(pa.int64()))],
+                                  names=["vec_id", "embedding", "block", "leaves"])
 
-    queries = rows.where(is_query).select("vec_id", "embedding")
+    # A repeated query is asked once; its own copies don't count as found.
+    queries = rows.where(is_query).groupBy("vec_id").agg(F.min("embedding").alias("embedding"), F.count("*").alias("copies"))
     visits_made = queries.mapInArrow(visit, f"vec_id long, embedding {kind}, block long, leaves array<long>")
     asked = queries.count()
     parts = spark.createDataFrame([(block, -(-n // _ROWS), -(-asked // _QUERIES) or 1) for block, n in filled.items()],

@@ -104,8 +104,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS)
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = WordEncoder.at(tokenizer), TaskContext.get().partitionId()
         end = np.array([END_ID], np.uint16)
-        documents = ((doc_id, np.append(encoder.encode(text), end)) for block in text_blocks(batches)
-                     for doc_id, text in zip(block.column("doc_id").to_pylist(), block.column("text").to_pylist()))
+        documents = ((doc_id, np.append(ids, end)) for block in text_blocks(batches)
+                     for doc_id, ids in zip(block.column("doc_id").to_pylist(), encoder.encode_all(block.column("text").to_pylist())))
         rows, held = [], 0
         for doc_id, start, ids, total, sequence, offset in pack_stream(documents, size):
             rows.append((doc_id, start, len(ids), ids.astype("<u4").tobytes(), total, part << 33 | sequence, offset))

@@ -9,7 +9,7 @@ filter the index and then fetch only those records.
 
 from __future__ import annotations
 
-import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -24,6 +24,7 @@ from docweave.llm.buffers import text_blocks
 from docweave.llm.curve import add_starts
 from docweave.llm.keys import NO_ID
 from docweave.llm.tokens import END_ID, WordEncoder
+from docweave.plans.storage import file_system_uri
 
 _SEGMENT = 1024
 _READ_BYTES = 8 << 20
@@ -89,8 +90,14 @@ def unframe(block: bytes, offsets: list[int], lengths: list[int]) -> list[bytes]
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """File system and path of a folder on shared storage, by its scheme."""
-    return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else "file://" + os.path.abspath(folder))
+    """File system and path of a folder on shared storage; ``folder`` names its scheme (see ``file_system_uri``).
+
+    A path without one would lie on each executor's own disk, while Spark
+    puts it on the cluster's default file system.
+    """
+    if not re.match("[A-Za-z][A-Za-z0-9+.-]*:", folder):
+        raise ValueError(f"the folder {folder} needs a scheme")
+    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
 
 
 def write_records(docs: DataFrame, tokenizer: str, folder: str) -> None:
@@ -101,20 +108,21 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str) -> None:
     ended well.  Null texts are empty; each document ends with an end token.
     Null ids come first, repeated rows are all written.
     """
+    place = file_system_uri(docs.sparkSession, folder)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions(
         "doc_id", F.xxhash64("text"))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, task = WordEncoder.at(tokenizer), TaskContext.get()
-        storage, base = open_folder(folder)
+        storage, base = open_folder(place)
         storage.create_dir(f"{base}/data", recursive=True)
         name = f"part-{task.partitionId():05d}-{task.taskAttemptId()}.tfrecord"
         end, offset, before = np.array([END_ID], np.uint16).tobytes(), 0, 0
         with storage.open_output_stream(f"{base}/data/{name}") as out:
             for block in text_blocks(batches):
                 doc_ids = block.column("doc_id").to_pylist()
-                datas = [np.int64(NO_ID if i is None else i).tobytes() + encoder.encode(t).tobytes() + end
-                         for i, t in zip(doc_ids, block.column("text").to_pylist())]
+                datas = [np.int64(NO_ID if i is None else i).tobytes() + ids.tobytes() + end
+                         for i, ids in zip(doc_ids, encoder.encode_all(block.column("text").to_pylist()))]
                 out.write(frame(datas))
                 sizes = np.array([len(d) for d in datas])
                 lengths, tokens = sizes + _HEAD + _TAIL, (sizes - 8) // 2
@@ -140,8 +148,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     ``ids`` are little-endian unsigned 32-bit.  Neighbouring records are
     fetched with one read.
     """
+    place = file_system_uri(index.sparkSession, folder)
+
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = open_folder(folder)
+        storage, base = open_folder(place)
         for batch in batches:
             files, offsets, lengths, starts = (batch.column(c).to_pylist() for c in ("file", "offset", "length", "start"))
             first = 0

@@ -27,10 +27,13 @@ from pyspark.sql import functions as F
 from docweave.llm.buffers import text_blocks, utf8_bytes
 from docweave.llm.curve import number_rows
 from docweave.llm.records import open_folder
+from docweave.plans.storage import file_system_uri
 
 LENGTH = 200
 #: Windows of a run that are compared together, step by step.
 STEPS = (16, 1)
+#: Folders that hold the runs found, however many parts the texts lie in.
+BUCKETS = 4096
 _GRAM = 32
 _SLICE = 1 << 17
 _PLACE_BITS = 18
@@ -131,8 +134,11 @@ def _numbered_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, n
             yield int(parts[first]), some.column("_before").to_numpy(), some
 
 
-def _store_by_part(runs: DataFrame, folder: str) -> None:
-    runs.repartition("part").sortWithinPartitions("part", "row", "start").write.partitionBy("part").parquet(folder)
+def _store_by_part(runs: DataFrame, folder: str) -> str:
+    """Store runs for :class:`_StoredRuns`, in order within each bucket of parts, and return the folder's full address."""
+    bucketed = runs.withColumn("_bucket", F.col("part") % BUCKETS).repartition("_bucket")
+    bucketed.sortWithinPartitions("_bucket", "part", "row", "start").write.partitionBy("_bucket").parquet(folder)
+    return file_system_uri(runs.sparkSession, folder)
 
 
 class _StoredRuns:
@@ -140,14 +146,17 @@ class _StoredRuns:
 
     def __init__(self, folder: str, columns: list[str]):
         self.storage, self.base = open_folder(folder)
+        if self.storage.get_file_info(self.base).type != fs.FileType.Directory:
+            raise FileNotFoundError(f"no runs are stored in {folder}")
         self.columns, self.part, self.runs = columns, None, []
 
     def of(self, part: int, rows: np.ndarray) -> list[np.ndarray]:
         """``columns`` (the first is ``row``) of the runs in ``rows``."""
         if part != self.part:
-            path = f"{self.base}/part={part}"
+            path = f"{self.base}/_bucket={part % BUCKETS}"
             there = self.storage.get_file_info(path).type == fs.FileType.Directory
-            table = pq.read_table(path, columns=self.columns, filesystem=self.storage, partitioning=None) if there else None
+            table = pq.read_table(path, columns=self.columns, filesystem=self.storage, partitioning=None,
+                                  filters=[("part", "==", part)]) if there else None
             self.part, self.runs = part, [table[c].to_numpy() if there else np.zeros(0, np.int64) for c in self.columns]
         low, high = np.searchsorted(self.runs[0], rows[0]), np.searchsorted(self.runs[0], rows[-1], "right")
         return [column[low:high] for column in self.runs]
@@ -204,8 +213,8 @@ def repeated_windows(texts: DataFrame, folder: str) -> DataFrame:
         whole = classes.where("members > 1").select("bucket", "context")
         settled.append(runs.join(whole, ["bucket", "context"]).select(*_RUN[:4]))
         mixed = stored(classes.groupBy("bucket").count().where("count > 1").select("bucket"), f"{place}/mixed")
-        _store_by_part(classes.join(mixed, "bucket").select("one.*", "members"), f"{place}/open")
-        runs = texts.mapInArrow(_refine_runs(f"{place}/open", size), RUNS)
+        unsettled = _store_by_part(classes.join(mixed, "bucket").select("one.*", "members"), f"{place}/open")
+        runs = texts.mapInArrow(_refine_runs(unsettled, size), RUNS)
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -221,6 +230,17 @@ def _with_rests(text: np.ndarray, gone: np.ndarray) -> np.ndarray:
     return np.repeat(np.logical_or.reduceat(gone, firsts), np.diff(firsts, append=len(text)))
 
 
+def _covered(size: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A flag for each of ``size`` bytes: whether it lies in any of the ranges, which come ordered by their starts."""
+    change = np.zeros(size + 1, np.int8)
+    if len(starts):
+        reach = np.maximum.accumulate(starts + lengths)
+        apart = np.flatnonzero(starts[1:] > reach[:-1])
+        change[starts[np.append(0, apart + 1)]] = 1
+        change[reach[np.append(apart, len(reach) - 1)]] = -1
+    return np.cumsum(change[:-1], dtype=np.int8).view(bool)
+
+
 def cut_repeats(docs: DataFrame, folder: str, whole_characters: bool = False) -> DataFrame:
     """Remove from each text every byte that lies in a LENGTH-byte string which starts anywhere else as well.
 
@@ -230,23 +250,22 @@ def cut_repeats(docs: DataFrame, folder: str, whole_characters: bool = False) ->
     a byte goes altogether, so ``kept`` stays valid UTF-8.  Strings are judged on the input, overlaps and
     repeats within a document count, and none crosses documents.  A null
     text stays null, of 0 bytes; texts under LENGTH bytes stay whole; all copies of a
-    repeated row lose the same bytes.
+    repeated row lose the same bytes.  Columns of ``docs`` with the names of
+    the added ones are replaced.
     """
     spark = docs.sparkSession
     number_rows(docs).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
-    _store_by_part(repeated_windows(texts, folder), f"{folder}/spans")
-    others = [f.name for f in docs.schema.fields if f.name != "text"]
+    cuts = _store_by_part(repeated_windows(texts, folder), f"{folder}/spans")
+    added = (("kept", "binary"), ("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"))
+    others = [name for name in docs.columns if name not in ("text", *dict(added))]
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stored = _StoredRuns(f"{folder}/spans", ["row", "start", "windows"])
+        stored = _StoredRuns(cuts, ["row", "start", "windows"])
         for part, rows, block in _numbered_blocks(batches):
             data, offsets = utf8_bytes(block.column("text"))
             row, starts, windows = stored.of(part, rows)
-            firsts = offsets[row - rows[0]] + starts
-            change = (np.bincount(firsts, minlength=len(data) + 1)
-                      - np.bincount(firsts + windows + LENGTH - 1, minlength=len(data) + 1))
-            gone = np.cumsum(change[:-1]) > 0
+            gone = _covered(len(data), offsets[row - rows[0]] + starts, windows + LENGTH - 1)
             if whole_characters and len(data):
                 gone = _with_rests(data, gone)
             kept, removed, spans = [], [], []
@@ -260,6 +279,6 @@ def cut_repeats(docs: DataFrame, folder: str, whole_characters: bool = False) ->
                                   names=[*others, "kept", "n_bytes", "n_removed", "n_spans"])
 
     schema = docs.select(*others).schema
-    for name, kind in (("kept", "binary"), ("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long")):
+    for name, kind in added:
         schema = schema.add(name, kind)
     return texts.mapInArrow(cut, schema)

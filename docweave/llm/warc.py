@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.llm.records import open_folder
+from docweave.plans.storage import file_system_uri, path_exists
 
 #: Children of a tree node.
 FANOUT = 32
@@ -42,9 +43,11 @@ def write_archive(pages: DataFrame, folder: str) -> DataFrame:
     tasks that ended well.  Null urls and pages are written empty, repeated
     rows are all written; a null id is written as ``urn:page:none``.
     """
+    place = file_system_uri(pages.sparkSession, folder)
+
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
-        storage, base = open_folder(folder)
+        storage, base = open_folder(place)
         storage.create_dir(f"{base}/data", recursive=True)
         name = f"part-{task.partitionId():05d}-{task.taskAttemptId()}.warc.gz"
         offset = ordinal = 0
@@ -69,8 +72,10 @@ def scan_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The index of archive files that came without one, read from their gzip members."""
     files = spark.read.format("binaryFile").load(f"{folder}/data").select(F.element_at(F.split("path", "/"), -1).alias("file"))
 
+    place = file_system_uri(spark, folder)
+
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = open_folder(folder)
+        storage, base = open_folder(place)
         for batch in batches:
             for name in batch.column("file").to_pylist():
                 with storage.open_input_stream(f"{base}/data/{name}", compression=None) as source:
@@ -97,8 +102,10 @@ def _members(source) -> Iterator[tuple[int, int, bytes]]:
 
 def record_hashes(index: DataFrame, folder: str) -> DataFrame:
     """``index`` with the SHA-256 of each record's stored bytes in the replica at ``folder``; null where they are missing."""
+    place = file_system_uri(index.sparkSession, folder)
+
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = open_folder(folder)
+        storage, base = open_folder(place)
         name, source = None, None
         for batch in batches:
             found = []
@@ -113,22 +120,44 @@ def record_hashes(index: DataFrame, folder: str) -> DataFrame:
     return index.mapInArrow(digest, f"{INDEX}, hash string")
 
 
+def surplus(index: DataFrame, folders: list[str]) -> DataFrame:
+    """``file, ordinal, offset, length, record_id`` of the bytes after each file's last record in any of ``folders``; the id is null."""
+    spark = index.sparkSession
+    ends = index.groupBy("file").agg((F.max("ordinal") + 1).alias("ordinal"), F.max(F.col("offset") + F.col("length")).alias("offset"))
+    sizes = spark.createDataFrame([], "file string, size long")
+    for folder in folders:
+        if path_exists(spark, f"{folder}/data"):
+            files = spark.read.format("binaryFile").load(f"{folder}/data")
+            sizes = sizes.union(files.select(F.element_at(F.split("path", "/"), -1), "length"))
+    longest = sizes.groupBy("file").agg(F.max("size").alias("size"))
+    return ends.join(longest, "file").where("size > offset").withColumns(
+        {"length": F.col("size") - F.col("offset"), "record_id": F.lit(None).cast("string")}).drop("size")
+
+
 def tree_level(below: DataFrame) -> DataFrame:
-    """Parents ``file, node, first, last, hash`` of the nodes ``below``; each covers FANOUT neighbours and their offsets."""
+    """Parents ``file, node, first, last, lost, hash`` of the nodes ``below``; each covers FANOUT neighbours and their offsets.
+
+    ``lost`` tells that a record below is missing: replicas that both lack it have equal hashes.
+    """
     parts = F.array_sort(F.collect_list(F.struct("node", F.coalesce("hash", F.lit("missing")).alias("hash"))))
     return below.groupBy("file", F.floor(F.col("node") / FANOUT).alias("node")).agg(
-        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.min("first").alias("first"), F.max("last").alias("last"), F.max("lost").alias("lost"),
         F.sha2(F.concat_ws(",", parts.getField("hash")), 256).alias("hash"))
 
 
 def audit(index: DataFrame, folder: str, replica: str, work: str) -> DataFrame:
-    """The records of ``index`` whose bytes in ``replica`` differ from those in ``folder``.
+    """The records of ``index`` whose bytes in ``replica`` differ from those in ``folder``, or are missing in both.
 
     Returns ``file, ordinal, offset, length, record_id, hash, replica_hash``;
-    a hash is null where the file or range is missing.  The trees are stored
-    in ``work``.  Equal replicas and an empty index give no rows.
+    a hash is null where the file or range is missing.  Bytes after a file's
+    last record, in either replica, are reported as one record more, without
+    an id.  The trees are stored in ``work``.  Equal, whole replicas and an
+    empty index give no rows.
     """
     spark = index.sparkSession
+    columns = index.columns
+    index.union(surplus(index, [folder, replica]).select(*columns)).write.parquet(f"{work}/index")
+    index = spark.read.parquet(f"{work}/index")
     levels: list[list[DataFrame]] = []
     for side, place in enumerate((folder, replica)):
         record_hashes(index, place).write.parquet(f"{work}/{side}/0")
@@ -136,7 +165,8 @@ def audit(index: DataFrame, folder: str, replica: str, work: str) -> DataFrame:
     for side in (0, 1):
         leaves = spark.read.parquet(f"{work}/{side}/0")
         own = [leaves.select("file", F.col("ordinal").alias("node"), F.col("offset").alias("first"),
-                             (F.col("offset") + F.col("length")).alias("last"), "hash")]
+                             (F.col("offset") + F.col("length")).alias("last"),
+                             (F.col("hash").isNull() | F.col("record_id").isNull()).alias("lost"), "hash")]
         while FANOUT ** (len(own) - 1) <= top:
             tree_level(own[-1]).write.parquet(f"{work}/{side}/{len(own)}")
             own.append(spark.read.parquet(f"{work}/{side}/{len(own)}"))
@@ -146,7 +176,7 @@ def audit(index: DataFrame, folder: str, replica: str, work: str) -> DataFrame:
         if bad is not None:
             parent = F.floor(F.col("node") / FANOUT)
             mine = mine.withColumn("parent", parent).join(bad, ["file", "parent"]).drop("parent")
-        changed = mine.join(other.select("file", "node", F.col("hash").alias("replica_hash")), ["file", "node"]).where(
-            ~F.col("hash").eqNullSafe(F.col("replica_hash")))
+        changed = mine.join(other.select("file", "node", F.col("hash").alias("replica_hash"), F.col("lost").alias("_lost")),
+                            ["file", "node"]).where(~F.col("hash").eqNullSafe(F.col("replica_hash")) | F.col("lost") | F.col("_lost"))
         bad = changed.select("file", F.col("node").alias("parent"))
     return index.join(changed.select("file", F.col("node").alias("ordinal"), "hash", "replica_hash"), ["file", "ordinal"])

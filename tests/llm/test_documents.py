@@ -136,11 +136,11 @@ def test_short_and_unspaced_items_are_found_everywhere():
     known = decontamination.Items(items, 5)
     texts = [f"{words(200, 1000 + i)} {text} {words(200, 2000 + i)}" if i < 400 else f"{letters[i % 9] * 50}{text}{letters[i % 7] * 50}"
              for i, text in items]
-    hashes = [decontamination.Shingler(5).hashes(text) for text in texts]
+    hashes = [decontamination.shingle_hashes(text, 5) for text in texts]
     found = known.candidates(np.concatenate(hashes), np.cumsum([0, *map(len, hashes)]))
     assert {(i, i) for i in range(500)} <= found
     long_one = "".join(letters) * 20_000
-    assert len(decontamination.Shingler(5).hashes(long_one)) == len(long_one) - 4
+    assert len(decontamination.shingle_hashes(long_one, 5)) == len(long_one) - 4
 
 
 def test_languages_of_held_out_texts(spark):

@@ -34,6 +34,16 @@ def test_word_encoder_equals_the_tokenizer():
         assert encoder.encode(text).tolist() == plain_ids(text)
 
 
+def test_word_memory_is_of_fixed_size():
+    encoder = WordEncoder(tokenizer_path(), memory_words=1 << 10)
+    size = encoder.table.nbytes
+    words = [f"w{i}x{i * i}" for i in range(20_000)]
+    assert encoder.encode(" ".join(words)).tolist() == plain_ids(" ".join(words))
+    # One text without spaces is cut at its signs.
+    assert encoder.encode(".".join(words) * 3).tolist() == plain_ids(".".join(words) * 3)
+    assert encoder.table.nbytes == size
+
+
 def test_pieces_hold_every_id_once(spark):
     docs, rows = documents(spark)
     pieces = packing.pack_documents(docs.withColumn("length", F.lit("x")), tokenizer_path(), size=256).collect()
@@ -119,6 +129,8 @@ def test_nearest_vectors(spark, scratch):
         hits += len({i for i, _ in found[query]} & set(order))
     assert sorted(found) == list(range(0, 3000, 50)) and hits >= 0.9 * 10 * len(found)
     assert [i for i, _ in found[0]] == list(range(1, 11))
+    again = neighbours.search(rows.union(rows.where("vec_id = 100")), F.col("vec_id") == 100, f"{scratch}/d").collect()
+    assert len({r.vec_id for r in again}) == 10 == len(again)
     few = neighbours.search(rows.where("vec_id < 4 or vec_id >= 5000"), F.col("vec_id") == 0, f"{scratch}/b")
     assert [r.vec_id for r in few.orderBy("rank").collect()] == [1, 2, 3]
     assert neighbours.search(rows.where("vec_id >= 5000 and vec_id < 5004"), F.lit(True), f"{scratch}/c").count() == 0
@@ -177,7 +189,7 @@ def test_archive_audit_finds_the_damaged_records(spark, scratch):
     listed = sorted(map(tuple, index.collect()))
     assert listed == sorted(map(tuple, warc.scan_archive(spark, f"{scratch}/a").collect())) and len(listed) == len(rows)
     os.makedirs(f"{scratch}/b/data")
-    bad = [listed[3], listed[40]]
+    bad = [listed[3], listed[38]]
     for name in {r[0] for r in listed}:
         with open(f"{scratch}/a/data/{name}", "rb") as source, open(f"{scratch}/b/data/{name}", "wb") as target:
             data = bytearray(source.read())
@@ -190,4 +202,14 @@ def test_archive_audit_finds_the_damaged_records(spark, scratch):
     assert warc.audit(index, f"{scratch}/a", f"{scratch}/a", f"{scratch}/w2").count() == 0
     missing = warc.audit(index, f"{scratch}/a", f"{scratch}/none", f"{scratch}/w3").collect()
     assert len(missing) == len(rows) and all(r.replica_hash is None for r in missing)
+    # Damage in both replicas: the last file ends early, another goes on after its last record.
+    names = sorted({r[0] for r in listed})
+    last = max(r for r in listed if r[0] == names[0])
+    for side in "ab":
+        os.truncate(f"{scratch}/{side}/data/{names[0]}", last[2] + 3)
+        with open(f"{scratch}/{side}/data/{names[1]}", "ab") as target:
+            target.write(b"more")
+    both = warc.audit(index, f"{scratch}/a", f"{scratch}/b", f"{scratch}/w5").collect()
+    lost = {(r.file, r.ordinal): r.record_id for r in both if [r.file, r.ordinal] not in [list(b[:2]) for b in bad]}
+    assert lost == {last[:2]: last[4], (names[1], len([r for r in listed if r[0] == names[1]])): None}
     assert warc.audit(index.limit(0), f"{scratch}/a", f"{scratch}/b", f"{scratch}/w4").count() == 0
