@@ -2,8 +2,7 @@
 
 Every rule here is a built-in Spark expression (regular expressions, array
 higher-order functions), so it runs inside whole-stage code generation and
-never leaves the JVM.  The patterns avoid look-around so that the same text
-also works in other engines with RE2-style regular expressions.
+never leaves the JVM.
 """
 
 from __future__ import annotations
@@ -17,8 +16,10 @@ WHITESPACE_RUN = r"[\t\n\x0B\f\r\x{85}\p{Z}]+"
 # One sentence: from a non-space character up to (and including) a run of
 # terminal punctuation with optional closing quotes or brackets, followed by
 # a space or the end of the text.  An abbreviation such as "Dr." therefore
-# ends a sentence.
-SENTENCE = r"""[^ ].*?(?:[.!?]+["')\]]* |$)"""
+# ends a sentence.  Each run of punctuation is consumed once, whole, whether
+# it ends the sentence or not, so the time grows with the text alone.
+_END = r"""[.!?]++["')\]]*+"""
+SENTENCE = rf"[^ ][^.!?]*+(?:{_END}(?! |$)[^.!?]*+)*+(?:{_END})?+"
 
 # One token: letters, marks and digits, joined by single inner apostrophes,
 # dots or hyphens; every other non-space character is a token of its own.

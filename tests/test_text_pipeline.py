@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import random
+import re
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
+from docweave.functions import text as T
 from docweave.operators import analytics, nlp
 from docweave.plans import corpus
 from tests.conftest import data_dir, duck, rows_of, sql_rows
@@ -74,6 +79,21 @@ def test_sentence_split_law(spark):
     assert " ".join(got) == " ".join(text.split())
 
 
+def test_sentences_are_those_of_the_plain_rule(spark):
+    pick = random.Random(3)
+    texts = [" ".join("".join(pick.choices(""".!?"')] ab""", k=pick.randrange(30))).split()) for _ in range(3000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").select("text", T.sentences(F.col("text")).alias("s"))
+    for r in rows.collect():
+        assert r.s == [m.strip() for m in re.findall(r"""[^ ].*?(?:[.!?]+["')\]]* |$)""", r.text)]
+
+
+def test_long_runs_of_dots_take_little_time(spark):
+    texts = spark.range(1).select(F.explode(F.array(*[F.repeat(F.lit(t), 1_000_000) for t in (".", "a.", ". ", ".)")])).alias("text"))
+    start = time.monotonic()
+    assert [r[0] for r in texts.select(F.size(T.sentences(F.col("text")))).collect()] == [1, 1, 500_000, 1]
+    assert time.monotonic() - start < 20
+
+
 def test_tokens_keep_inner_joiners(spark):
     rows = spark.createDataFrame([(1, 0, "It's 3.5-x {b}; co-op")], "doc_id bigint, pos int, sentence string")
     got = [r.token for r in nlp.tokenize(rows).orderBy("tok").collect()]
