@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Iterable, Iterator
 
@@ -10,7 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _CUT = re.compile("[ \n]")
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system: Python workers outlive their tasks and share a host with others."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -24,7 +33,7 @@ def utf8_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
                 size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices of about ``size`` text bytes (one row at least)."""
+    """The rows of ``batches`` in slices of about ``size`` text bytes (one row at least); memory is released after the last."""
     for batch in batches:
         _, offsets = utf8_bytes(batch.column(column))
         first = 0
@@ -33,6 +42,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text",
             last = min(max(last, first + 1), batch.num_rows)
             yield batch.slice(first, last - first)
             first = last
+    release_memory()
 
 
 def text_slices(text: str, size: int = 1 << 20, before: re.Pattern[str] = _CUT) -> Iterator[str]:

@@ -18,8 +18,8 @@ from docweave.llm.buffers import text_slices
 from docweave.llm.words import word_hashes
 
 END_ID = 2
-#: Words that the table of one Python worker has room for: 48 bytes each, 101 MB in all.
-MEMORY_WORDS = 1 << 21
+#: Words that the table of one Python worker has room for: 48 bytes each, 75 MB in all.
+MEMORY_WORDS = 3 << 19
 #: Words of more ids are not kept.
 _MEMORY_IDS = 12
 _BATCH_WORDS = 1 << 15
