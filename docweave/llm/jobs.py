@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm import decontamination, language, links, neighbours, packing, records, sharding, simhash, substrings
+from docweave.llm import (decontamination, filters, language, links, minhash, neighbours, packing, records, sharding, simhash,
+                          substrings)
 from docweave.llm.tokens import tokenizer_path
 from docweave.plans.session import new_work_path
 from docweave.sources.tables import read_table
@@ -77,3 +78,14 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's url is allowed, by rule or else by the links of its host."""
     judged = links.judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that share 85% of their three-word shingles, and whether it is the one to keep."""
+    groups = minhash.near_groups(read_table(spark, data_dir, "documents"), new_work_path(spark, "similar"))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source in each of their 120 orders."""
+    return filters.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))

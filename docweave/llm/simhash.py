@@ -29,7 +29,7 @@ _SLICE = 1 << 20
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
-def _word_lists(text: bytes, shingle: int) -> Iterator[list[bytes]]:
+def word_lists(text: bytes, shingle: int) -> Iterator[list[bytes]]:
     """The words of ``text`` in lists that overlap by ``shingle - 1`` words."""
     held: list[bytes] = []
     first, yielded = 0, False
@@ -57,7 +57,7 @@ def fingerprint(text: str | None, shingle: int = SHINGLE_WORDS) -> int:
     case.  A text of fewer words than a shingle is one shingle.
     """
     ones, total = np.zeros(64, np.int64), 0
-    for words in _word_lists((text or "").encode().lower(), shingle):
+    for words in word_lists((text or "").encode().lower(), shingle):
         if not words:
             continue
         parts = map(b" ".join, zip(*(words[i:] for i in range(shingle)))) if len(words) >= shingle else [b" ".join(words)]
