@@ -32,7 +32,7 @@ SIMILARITY = 85
 COORDINATES = 32
 #: Agreements that a pair must have; one at the least similarity has fewer about twice in a million times.
 MATCHES = 17
-#: Rounds of comparison with one leader a list, before the rest of the lists is compared pair by pair.
+#: Rounds of comparison with one leader a list, before the rest is compared by its rarest shingles.
 ROUNDS = 4
 _FACTORS = np.random.default_rng(23).integers(0, 1 << 63, COORDINATES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -115,6 +115,23 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.select("class", "text").mapInArrow(collect, "class long, shingles array<long>")
 
 
+def _rare_shingle_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``class, other``: pairs of ``groups`` (``class, group``) not linked yet that share one of their rarest shingles.
+
+    Sets of a similarity s share one among the rarest ``(1 - s) * size + 1``
+    of each.  Near copies that are not similar enough have that many shingles
+    of their own, so they don't meet here, however many there are.
+    """
+    shingles = sets.join(groups, "class").select("class", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    own = Window.partitionBy("class")
+    place = F.row_number().over(own.orderBy("n", "shingle")) + F.col("size") - F.count("*").over(own)
+    least = F.ceil(F.col("size") * SIMILARITY / 100)
+    rare = shingles.join(shared, "shingle").withColumn("place", place).where(F.col("place") <= F.col("size") - least + 1)
+    other = rare.select("shingle", F.col("class").alias("other"), F.col("group").alias("other_group"))
+    return rare.join(other, "shingle").where("group < other_group").select("class", "other")
+
+
 def link_classes(postings: DataFrame, classes: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
     """Links ``a, b`` that join all similar classes of ``postings``, directly or over others."""
     spark = postings.sparkSession
@@ -137,8 +154,7 @@ def link_classes(postings: DataFrame, classes: DataFrame, sets: DataFrame, folde
             pairs = rows.where("group <> leader.group").select("class", F.col("leader.class").alias("other"))
             postings = rows.where("class <> leader.class").select(*key, "class")
         else:
-            other = rows.select(*key, F.col("class").alias("other"), F.col("group").alias("other_group"))
-            pairs = rows.join(other, key).where("group < other_group").select("class", "other")
+            pairs = _rare_shingle_pairs(sets, rows.select("class", "group").distinct())
         pairs = pairs.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
         _confirmed(pairs, classes, sets).write.parquet(f"{folder}/links{turn}")
         links = links.union(spark.read.parquet(f"{folder}/links{turn}"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from docweave.llm import minhash
 from tests.llm.test_documents import WORDS, words
 
@@ -32,7 +34,9 @@ def brute_groups(rows):
     return {(doc_id, len(s), least[find(i)]) for i, ((doc_id, _), s) in enumerate(zip(rows, sets))}
 
 
-def test_groups_equal_all_pairs(spark, scratch):
+@pytest.mark.parametrize("rounds", [0, 4])
+def test_groups_equal_all_pairs(spark, scratch, monkeypatch, rounds):
+    monkeypatch.setattr(minhash, "ROUNDS", rounds)
     pick, texts = random.Random(5), []
     for seed in range(12):
         own = words(pick.choice((40, 120, 400)), 200 + seed).split()
