@@ -8,7 +8,10 @@ each field's JSON type is read with ``schema_of_variant``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -25,6 +28,18 @@ def parse(value: Column) -> Column:
     return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", "variant"))
 
 
+@contextmanager
+def repeated_fields(spark: SparkSession) -> Iterator[None]:
+    """Frames made inside accept objects that repeat a field (the last one counts); the session's setting is restored."""
+    name = "spark.sql.variant.allowDuplicateKeys"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def is_object(doc: Column) -> Column:
     return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False))
 

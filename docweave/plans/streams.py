@@ -98,13 +98,12 @@ def stream_sentence_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SENTENCE_TABLE_SCHEMA = ("fileName string, totalStems int, sentenceLength int, sentence string, "
                          "wordArray array<string>")
-POSTINGS_SCHEMA = "word string, sentence string, fileName string"
 
 
 def _index(spark: SparkSession, sentence_messages: DataFrame) -> DataFrame:
     root = new_work_path(spark, "word-index")
     results.start_index(sentence_messages, f"{root}/postings", f"{root}/checkpoint", AVAILABLE_NOW).awaitTermination()
-    return read_or_empty(spark, f"{root}/postings", POSTINGS_SCHEMA).select(*results.POSTING_COLUMNS)
+    return results.read_index(spark, f"{root}/postings")
 
 
 def stream_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,8 +97,9 @@ def decode_uploads(messages: DataFrame, mode: str = "permissive") -> DataFrame:
     if mode not in ("permissive", "strict"):
         raise ValueError(f"unknown mode {mode!r}")
     valid, name, content = upload_fields(F.col("value"))
-    decoded = messages.select("partition", "offset", "timestamp", "value", valid.alias("valid"),
-                              name.alias("fileName"), content.alias("fileContent"))
+    with J.repeated_fields(messages.sparkSession):
+        decoded = messages.select("partition", "offset", "timestamp", "value", valid.alias("valid"),
+                                  name.alias("fileName"), content.alias("fileContent"))
     if mode == "strict":
         failure = F.raise_error(F.concat(F.lit("undecodable upload message at partition "),
                                          F.col("partition").cast("string"), F.lit(" offset "),
@@ -184,7 +185,8 @@ def decode_results(messages: DataFrame, kind: Column) -> DataFrame:
             if column in fields:
                 expr = F.when(F.col("kind") == name, fields[column]).otherwise(expr)
         columns.append(expr.alias(column))
-    return staged.select("topic", "partition", "offset", "kind", (~ok).alias("corrupt"), *columns)
+    with J.repeated_fields(messages.sparkSession):
+        return staged.select("topic", "partition", "offset", "kind", (~ok).alias("corrupt"), *columns)
 
 
 # ---------------------------------------------------------------------------

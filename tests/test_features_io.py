@@ -108,6 +108,11 @@ def test_html_fixture(spark):
         spark, data_dir("sf0.001"), "pages").count()
 
 
+def test_all_html_names_are_decoded(spark):
+    rows = spark.createDataFrame([("&check;&lbrace;&amp;lt; &eacute;&nosuch;&NotEqualTilde;",)], "html string")
+    assert rows.select(html.decode_entities(F.col("html"))).first()[0] == "\u2713{&lt; \u00e9&nosuch;\u2242\u0338"
+
+
 def test_published_messages_decode_back(spark):
     d = data_dir("sf0.001")
     writes = {r.write_seq: r for r in read_table(spark, d, "document_writes").collect()}

@@ -54,3 +54,11 @@ def test_delimited_export_round_trip(spark, scratch):
     back = {r.doc_id: r.text for r in D.read_exported_csv(spark, f"{scratch}/csv", "doc_id bigint, text string",
                                                           ";").collect()}
     assert back == {1: "semi; colon", 2: 'quote " inside', 3: "two\nlines\r\nhere", 4: None, 5: None, 6: "ΣΟΦΟΣ"}
+
+
+def test_repeated_fields_are_valid(spark):
+    # Made-up messages: an unknown field twice, and the name twice, of which the last counts.
+    values = ['{"x": 1, "fileName": "a.txt", "x": 2}', '{"fileName": "a", "fileName": "b", "fileContent": "c"}', '{"fileName": "a", "x": }']
+    rows = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(values)], "partition int, offset long, timestamp timestamp, value string")
+    found = {r.offset: (r.valid, r.fileName, r.fileContent) for r in M.decode_uploads(rows).collect()}
+    assert found == {0: (True, "a.txt", ""), 1: (True, "b", "c"), 2: (False, None, None)}

@@ -144,7 +144,7 @@ def test_index_dedupes_across_offsets_and_restarts(spark, scratch):
     stage(spark, source, [second], first=1)
     once()
     once()
-    got = sorted(tuple(r) for r in spark.read.parquet(index).select(*results.POSTING_COLUMNS).collect())
+    got = sorted(tuple(r) for r in results.read_index(spark, index).collect())
     assert got == [("cat", "Cats ran.", "a.txt"), ("dog", "Dog.", "b.txt"), ("run", "Cats ran.", "a.txt")]
 
 
