@@ -20,7 +20,7 @@ from docweave.plans.storage import path_exists
 from docweave.sources import files as FS
 from docweave.sources import messages as M
 from docweave.sources.tables import read_table
-from docweave.streaming import ingest, results, uploads
+from docweave.streaming import ingest, results, revisions, uploads
 from docweave.streaming.batches import key_start
 
 DELIVERIES = 2
@@ -95,6 +95,16 @@ def sentence_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.sentence_table.read().select("fileName", "totalStems", "sentenceLength", "sentence", "wordArray")
 
 
+def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentences that each upload of a document added or removed against the version before it."""
+    job = revisions.RevisionJob(spark, new_work_path(spark, "revisions"))
+    topic = new_work_path(spark, "late-uploads")
+    for _ in deliver(read_table(spark, data_dir, "late_uploads"), "arrived_at", topic):
+        stream = M.read_topic_stream(spark, "parquet", {}, "earliest", path=topic)
+        revisions.start(job, stream, streams.AVAILABLE_NOW).awaitTermination()
+    return job.read()
+
+
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored files that the ingest job does not keep, each with the upload that replaced it."""
     job = ingest.IngestJob(root=new_work_path(spark, "ingest"))
@@ -118,6 +128,8 @@ UPLOAD_STATS_HISTORY_SQL = f"{_LATE} SELECT * FROM ({streams.STREAM_DOCUMENT_STA
 
 SENTENCE_TABLE_COMPACTION_SQL = f"{_LATE} SELECT * FROM ({streams.STREAM_SENTENCE_TABLE_SQL})"
 
+REVISION_CHANGES_SQL = f"{_LATE} SELECT * FROM ({streams.REVISIONS_SQL})"
+
 INGEST_QUARANTINE_SQL = f"""
 WITH v AS ({files.VALIDATE_UPLOADS_SQL})
 SELECT r.path, r.fileName, r.reason, CASE WHEN r.reason = 'replaced' THEN a.path END AS replaced_by

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.operators import analytics, nlp
+from docweave.operators import analytics, nlp, trends
 from docweave.plans import corpus
 from docweave.plans import messages as message_jobs
 from docweave.plans import tables as table_jobs
@@ -72,6 +72,16 @@ def stream_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(key_start(F.col("batch_key")).alias("batch_start"), "word", "count")
 
 
+def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, the ten words whose share of the uploaded sentences rose most clearly against the week before.
+
+    The stream keeps one count per word and 30-second window; the texts are not read again.
+    """
+    counts = uploads.read_output(upload_job(spark, data_dir, ["sentence_counts"]), "sentence_counts")
+    day = F.date_from_unix_date(F.floor(F.col("batch_key") / uploads.DAY_SECONDS).cast("int"))
+    return trends.trending_words(counts.select(day.alias("day"), "word", "count"))
+
+
 def stream_sentence_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentence records with lemma sets for every decoded upload message."""
     rows = uploads.read_output(upload_job(spark, data_dir, ["sentence_lemmas"]), "sentence_lemmas")
@@ -194,6 +204,41 @@ SELECT batch_start, word, count FROM (
 WHERE r <= 10
 """
 
+TRENDING_WORDS_SQL = f"""
+{_UPLOAD_DOCS},
+s AS (SELECT DATE '1970-01-01' + CAST(floor(epoch_us(u."timestamp") / 86400000000) AS INTEGER) AS day, l.words
+      FROM ({corpus.LEMMATIZE_SQL}) l JOIN u USING (doc_id)),
+t AS (SELECT day, count(*) AS n FROM s GROUP BY day),
+w AS (SELECT day, word, count(*) AS n FROM (SELECT day, unnest(words) AS word FROM s) GROUP BY day, word),
+c AS (SELECT w.day, w.word, w.n AS a, t.n AS a_all,
+             coalesce((SELECT sum(n) FROM w p WHERE p.word = w.word AND p.day BETWEEN w.day - 7 AND w.day - 1), 0) AS b,
+             (SELECT sum(n) FROM t p WHERE p.day BETWEEN w.day - 7 AND w.day - 1) AS b_all
+      FROM w JOIN t USING (day)),
+e AS (SELECT *, (a + b) / (a_all + b_all) AS share FROM c WHERE b_all > 0 AND a * b_all > b * a_all),
+r AS (SELECT *, 2 * (a * ln(a / (a_all * share))
+                     + CASE WHEN a_all > a THEN (a_all - a) * ln((a_all - a) / (a_all * (1 - share))) ELSE 0 END
+                     + CASE WHEN b > 0 THEN b * ln(b / (b_all * share)) ELSE 0 END
+                     + CASE WHEN b_all > b THEN (b_all - b) * ln((b_all - b) / (b_all * (1 - share))) ELSE 0 END) AS score
+      FROM e)
+SELECT day, rank, word, a AS count, CAST(b AS BIGINT) AS before, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY round(score, 3) DESC, word) AS rank FROM r)
+WHERE rank <= 10
+"""
+
+# What each upload changed against the version of its document before it.
+REVISIONS_SQL = f"""
+{_UPLOAD_DOCS},
+s AS (SELECT DISTINCT doc_id, sentence FROM ({corpus.SPLIT_SENTENCES_SQL})),
+v AS (SELECT doc_id, fileName, "partition", "offset",
+             lag(doc_id) OVER (PARTITION BY fileName ORDER BY "timestamp", "partition", "offset") AS earlier FROM u)
+SELECT v.fileName, v."partition", v."offset", n.sentence, 'added' AS change
+FROM v JOIN s n USING (doc_id) LEFT JOIN s o ON o.doc_id = v.earlier AND o.sentence = n.sentence WHERE o.doc_id IS NULL
+UNION ALL
+SELECT v.fileName, v."partition", v."offset", o.sentence, 'removed'
+FROM v JOIN s o ON o.doc_id = v.earlier LEFT JOIN s n ON n.doc_id = v.doc_id AND n.sentence = o.sentence
+WHERE n.doc_id IS NULL
+"""
+
 STREAM_RAW_WORD_COUNT_SQL = f"""
 WITH u AS ({_UPLOADS_SQL})
 SELECT batch_start, word, count(*) AS count FROM (

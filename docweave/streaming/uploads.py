@@ -41,8 +41,9 @@ from docweave.streaming.changelog import ChangeLog
 from docweave.sources import messages as M
 from docweave.streaming.batches import batch_key, key_start, overwrite_partitions
 
-OUTPUTS = ("top_words", "sentence_lemmas", "document_stats", "raw_word_count")
+OUTPUTS = ("top_words", "sentence_lemmas", "sentence_counts", "document_stats", "raw_word_count")
 FAN_OUT_OUTPUTS = ("top_words", "sentence_lemmas", "document_stats")
+LEMMA_OUTPUTS = {"top_words", "sentence_lemmas", "sentence_counts"}
 SENTENCE_TABLE_KEY = ("fileName", "totalStems", "sentenceLength")
 SENTENCE_ORDER = ("timestamp", "partition", "offset", "pos")
 SENTENCE_TABLE_SCHEMA = ("fileName string, totalStems int, sentenceLength int, sentence string, "
@@ -135,7 +136,7 @@ class UploadJob:
         texts = messages.select(*MESSAGE_KEYS, F.col("fileContent").alias("text"))
         cached = []
         try:
-            if wanted & {"top_words", "sentence_lemmas", "document_stats"} or self.sentence_table_key:
+            if wanted & {*LEMMA_OUTPUTS, "document_stats"} or self.sentence_table_key:
                 sentences = nlp.first_sentence_rows(texts, MESSAGE_KEYS)
                 sets = nlp.word_sets(sentences, self.stop, MESSAGE_KEYS).persist(StorageLevel.MEMORY_AND_DISK)
                 cached.append(sets)
@@ -144,7 +145,7 @@ class UploadJob:
                         F.count("*").alias("totalSentences"), F.sum(F.size("words")).cast("bigint").alias("totalWords"))
                     self._emit("document_stats", stats, F.col("fileName"),
                                F.to_json(F.struct("fileName", "totalSentences", "totalWords")))
-                if wanted & {"top_words", "sentence_lemmas"} or self.sentence_table_key:
+                if wanted & LEMMA_OUTPUTS or self.sentence_table_key:
                     lemmas = nlp.lemmatize(sets, self.lexicon, self.dictionary, MESSAGE_KEYS)
                     lemmas = lemmas.select(*MESSAGE_KEYS, F.col("pos").cast("int"), "sentence", "words")
                     lemmas = lemmas.persist(StorageLevel.MEMORY_AND_DISK)
@@ -155,6 +156,8 @@ class UploadJob:
                     if "top_words" in wanted:
                         best = window_top_words(lemmas, self.k)
                         self._emit("top_words", best, F.col("word"), F.col("count").cast("string"))
+                    if "sentence_counts" in wanted:
+                        self._emit("sentence_counts", window_sentence_counts(lemmas))
                     if self.sentence_table_key:
                         self._upsert_sentences(lemmas)
             if "raw_word_count" in wanted:
@@ -201,6 +204,12 @@ def window_top_words(lemmas: DataFrame, k: int) -> DataFrame:
     return ranked.select("batch_key", "word", F.col("count").cast("bigint"))
 
 
+def window_sentence_counts(lemmas: DataFrame) -> DataFrame:
+    """Per window, the (message, sentence) rows that hold each lemma; a null word counts all of them."""
+    words = F.concat("words", F.array(F.lit(None).cast("string")))
+    return lemmas.select("batch_key", F.explode(words).alias("word")).groupBy("batch_key", "word").count()
+
+
 def window_raw_word_count(texts: DataFrame) -> DataFrame:
     """Per window, every space-separated token of the message lines, counted, case kept."""
     lines = texts.select("batch_key", F.explode(T.lines(F.col("text"))).alias("line"))
@@ -225,6 +234,7 @@ OUTPUT_SCHEMAS = {
     "top_words": "batch_key bigint, word string, count bigint",
     "sentence_lemmas": ("batch_key bigint, partition int, offset bigint, timestamp timestamp, fileName string, "
                         "pos int, sentence string, words array<string>"),
+    "sentence_counts": "batch_key bigint, word string, count bigint",
     "document_stats": "batch_key bigint, fileName string, totalSentences bigint, totalWords bigint",
     "raw_word_count": "batch_key bigint, word string, count bigint",
 }

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
 
 from docweave.plans import arrivals
 from docweave.sources import files as FS
-from docweave.streaming import ingest, results
+from docweave.sources import messages as M
+from docweave.streaming import ingest, results, revisions
 from docweave.streaming.changelog import ChangeLog
 from tests.conftest import data_dir, duck, rows_of, sql_rows
 
@@ -74,8 +76,33 @@ def test_replaced_files_name_the_one_kept_in_the_end(spark, scratch):
     assert sorted(r.fileName for r in job.document_rows().collect()) == ["X.txt", "x.txt"]
 
 
+def _upload(name, text, hours, offset, value=None):
+    """An upload message, made up for the test."""
+    value = value or json.dumps({"fileName": name, "fileContent": text})
+    return ("k", value, "file-upload", 0, offset, T0 + dt.timedelta(hours=hours), 0)
+
+
+# Made up for the test: the second and third version lie on later days, the fourth message is broken.
+VERSIONS = [_upload("a", "One. Two. Two.", 0, 1), _upload("a", "One. Three.", 30, 2), _upload("a", "Three. One.", 60, 3),
+            _upload("a", "", 61, 4, "{"), _upload("a", " ", 62, 5), _upload("A", "One.", 1, 6)]
+CHANGES = [("A", 0, 6, "One.", "added"), ("a", 0, 1, "One.", "added"), ("a", 0, 1, "Two.", "added"),
+           ("a", 0, 2, "Three.", "added"), ("a", 0, 2, "Two.", "removed"), ("a", 0, 5, "One.", "removed"),
+           ("a", 0, 5, "Three.", "removed")]
+
+
+@pytest.mark.parametrize("batches", [[[0, 1, 2, 3, 4, 5]], [[4, 2], [0, 0, 5], [3], [1, 0]]])
+def test_late_versions_correct_the_changes_after_them(spark, scratch, batches):
+    job = revisions.RevisionJob(spark, f"{scratch}/revisions")
+    for batch_id, places in enumerate(batches):
+        messages = spark.createDataFrame([VERSIONS[i] for i in places], M.MESSAGE_SCHEMA)
+        for _ in range(2):
+            job.process(messages, batch_id)
+    assert rows_of(job.read()) == CHANGES
+    assert spark.read.parquet(f"{scratch}/revisions/quarantine").count() == 1
+
+
 @pytest.mark.parametrize("name", ["stream_top_words_late", "upload_stats_history", "sentence_table_compaction",
-                                  "ingest_quarantine"])
+                                  "ingest_quarantine", "revision_changes"])
 def test_jobs_against_sql(spark, name):
     d = data_dir("sf0.001")
     assert rows_of(getattr(arrivals, name)(spark, d)) == sql_rows(duck(d), getattr(arrivals, name.upper() + "_SQL"))
