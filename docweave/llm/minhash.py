@@ -33,7 +33,7 @@ COORDINATES = 32
 #: Agreements that a pair must have; one at the least similarity has fewer about twice in a million times.
 MATCHES = 17
 #: Rounds of comparison with one leader a list, before the rest is compared by its rarest shingles.
-ROUNDS = 4
+ROUNDS = 2
 _FACTORS = np.random.default_rng(23).integers(0, 1 << 63, COORDINATES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -133,7 +133,7 @@ def _rare_shingle_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def link_classes(postings: DataFrame, classes: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
-    """Links ``a, b`` that join all similar classes of ``postings``, directly or over others."""
+    """``node, root`` of every linked class of ``postings`` but the roots: similar classes have one root."""
     spark = postings.sparkSession
     key = ["coordinate", "value"]
     links, groups = spark.createDataFrame([], "a long, b long"), None
@@ -159,7 +159,7 @@ def link_classes(postings: DataFrame, classes: DataFrame, sets: DataFrame, folde
         _confirmed(pairs, classes, sets).write.parquet(f"{folder}/links{turn}")
         links = links.union(spark.read.parquet(f"{folder}/links{turn}"))
         groups = components(links)
-    return links
+    return spark.createDataFrame([], "node long, root long") if groups is None else groups
 
 
 def near_groups(docs: DataFrame, folder: str) -> DataFrame:
@@ -185,7 +185,7 @@ def near_groups(docs: DataFrame, folder: str) -> DataFrame:
     wanted = classes.join(postings.select("class").distinct(), "class", "left_semi").select("class", "doc_id")
     _shingle_sets(docs, wanted).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
-    roots = components(link_classes(postings, classes, sets, folder))
+    roots = link_classes(postings, classes, sets, folder)
     rooted = classes.join(roots, classes["class"] == roots["node"], "left").select(
         "class", "doc_id", F.coalesce("root", "class").alias("root"))
     groups = rooted.join(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("class", "component_id")
