@@ -74,10 +74,11 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def rare_postings(classes: DataFrame) -> DataFrame:
-    """``coordinate, value, class``: each class under those of its rarest coordinates that other classes share.
+    """``coordinate, value, class, common``: each class under those of its rarest coordinates that other classes share.
 
     Of two classes with MATCHES agreements, each has one among its
     COORDINATES - MATCHES + 1 rarest coordinates, the same for both.
+    ``common`` adds up how many classes share each value of the signature.
     """
     postings = classes.select("class", F.posexplode("signature").alias("coordinate", "value"))
     shared = postings.groupBy("coordinate", "value").agg(F.count("*").alias("n")).where("n > 1")
@@ -85,7 +86,8 @@ def rare_postings(classes: DataFrame) -> DataFrame:
     own = Window.partitionBy("class")
     place = F.row_number().over(own.orderBy("n", "coordinate", "value"))
     alone = COORDINATES - F.count("*").over(own)
-    return met.withColumn("place", place + alone).where(F.col("place") <= COORDINATES - MATCHES + 1).select("coordinate", "value", "class")
+    ranked = met.withColumns({"place": place + alone, "common": F.sum("n").over(own)})
+    return ranked.where(F.col("place") <= COORDINATES - MATCHES + 1).select("coordinate", "value", "class", "common")
 
 
 def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
@@ -118,18 +120,22 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _rare_shingle_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
     """``class, other``: pairs of ``groups`` (``class, group``) not linked yet that share one of their rarest shingles.
 
-    Sets of a similarity s share one among the rarest ``(1 - s) * size + 1``
-    of each.  Near copies that are not similar enough have that many shingles
-    of their own, so they don't meet here, however many there are.
+    Similar sets share at least ``2s / (1 + s)`` of the smaller one and ``s``
+    of the larger one, so they meet in the rarest shingles beyond those
+    shares.  Near copies that are not similar enough mostly have that many
+    shingles of their own, so they don't meet here.
     """
     shingles = sets.join(groups, "class").select("class", "group", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = shingles.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
     own = Window.partitionBy("class")
     place = F.row_number().over(own.orderBy("n", "shingle")) + F.col("size") - F.count("*").over(own)
     least = F.ceil(F.col("size") * SIMILARITY / 100)
+    least_of_smaller = F.ceil(F.col("size") * 2 * SIMILARITY / (100 + SIMILARITY))
     rare = shingles.join(shared, "shingle").withColumn("place", place).where(F.col("place") <= F.col("size") - least + 1)
-    other = rare.select("shingle", F.col("class").alias("other"), F.col("group").alias("other_group"))
-    return rare.join(other, "shingle").where("group < other_group").select("class", "other")
+    smaller = rare.where(F.col("place") <= F.col("size") - least_of_smaller + 1).select(
+        "shingle", F.struct("size", "class").alias("smaller"), F.col("group").alias("other_group"))
+    pairs = rare.join(smaller, "shingle").where((F.col("smaller") < F.struct("size", "class")) & (F.col("group") != F.col("other_group")))
+    return pairs.select("class", F.col("smaller.class").alias("other"))
 
 
 def link_classes(postings: DataFrame, classes: DataFrame, sets: DataFrame, folder: str) -> DataFrame:
@@ -140,11 +146,13 @@ def link_classes(postings: DataFrame, classes: DataFrame, sets: DataFrame, folde
     for turn in range(ROUNDS + 1):
         group = F.col("class") if groups is None else F.coalesce("root", "class")
         known = postings if groups is None else postings.join(groups, postings["class"] == groups["node"], "left")
-        known = known.select(*key, "class", group.alias("group"))
+        known = known.select(*key, "class", "common", group.alias("group"))
+        # The text that copies were made from shares the most values, and is nearer to each copy than they are to one another.
+        order = F.struct("common", "class") if turn == 0 else F.xxhash64("class", F.lit(turn))
         # Lists whose classes are all linked need no comparison.
         open_lists = known.groupBy(*key).agg(
             F.min("group").alias("low"), F.max("group").alias("high"),
-            F.min_by(F.struct("class", "group"), F.xxhash64("class", F.lit(turn))).alias("leader")).where("low < high")
+            F.max_by(F.struct("class", "group"), order).alias("leader")).where("low < high")
         rows = known.join(open_lists.select(*key, "leader"), key)
         rows.write.parquet(f"{folder}/lists{turn}")
         rows = spark.read.parquet(f"{folder}/lists{turn}")
@@ -152,7 +160,7 @@ def link_classes(postings: DataFrame, classes: DataFrame, sets: DataFrame, folde
             break
         if turn < ROUNDS:
             pairs = rows.where("group <> leader.group").select("class", F.col("leader.class").alias("other"))
-            postings = rows.where("class <> leader.class").select(*key, "class")
+            postings = rows.where("class <> leader.class").select(*key, "class", "common")
         else:
             pairs = _rare_shingle_pairs(sets, rows.select("class", "group").distinct())
         pairs = pairs.select(F.least("class", "other").alias("a"), F.greatest("class", "other").alias("b")).distinct()
