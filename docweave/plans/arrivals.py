@@ -20,7 +20,7 @@ from docweave.plans.storage import path_exists
 from docweave.sources import files as FS
 from docweave.sources import messages as M
 from docweave.sources.tables import read_table
-from docweave.streaming import ingest, results, revisions, uploads
+from docweave.streaming import ingest, office, results, revisions, uploads
 from docweave.streaming.batches import key_start
 
 DELIVERIES = 2
@@ -115,6 +115,16 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.quarantined()
 
 
+def ingest_office_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every stored PDF and Word file, taken into the document table and the upload topic."""
+    job = office.OfficeJob(spark, new_work_path(spark, "office"))
+    listing = new_work_path(spark, "office-files")
+    for _ in deliver(read_table(spark, data_dir, "office_files"), "modificationTime", listing):
+        stream = spark.readStream.schema(FS.BINARY_FILE_SCHEMA).parquet(listing)
+        office.start(job, stream, trigger=streams.AVAILABLE_NOW).awaitTermination()
+    return job.files().select("path", "fileName", "readable", "size", "fileContent")
+
+
 # ---------------------------------------------------------------------------
 # The same results in DuckDB SQL, as batch queries over the whole tables
 # ---------------------------------------------------------------------------

@@ -15,9 +15,10 @@ from pyspark.sql import SparkSession
 
 # Settings a job on a large cluster should run with: adaptive execution
 # (coalescing small shuffle partitions, splitting skewed join partitions),
-# UTC session time, Arrow transfer for the few Python helpers, and the
-# RocksDB state store, which keeps the large state of the word index and of
-# replay detection on local disk instead of the executor heap.
+# UTC session time, Arrow transfer for the few Python helpers (in batches of
+# bounded size, as a row may hold a whole file), and the RocksDB state store,
+# which keeps the large state of the word index and of replay detection on
+# local disk instead of the executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -27,6 +28,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
