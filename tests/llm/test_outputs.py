@@ -87,6 +87,20 @@ def test_shards_are_even_runs(spark, scratch):
     assert sharding.shard_documents(docs.limit(0), ["lang", "n_chars"], 7, f"{scratch}/b").count() == 0
 
 
+def test_texts_that_begin_alike_take_part_in_the_curve(spark, scratch):
+    start = "common beginning of all sources/"
+    names = [f"{start}{i:02d}" for i in range(40)] + [f"{start}hot"] * 30 + [f"{start}é", None, None]
+    docs = spark.createDataFrame([(i, "text", name, i % 2) for i, name in enumerate(names)], f"{DOCS}, source string, flag int")
+    known = sorted((n for n in names if n is not None), key=str.encode)
+    expected = [known[-(-len(known) * i // 16) - 1] for i in range(1, 16)]
+    assert sharding.text_cuts(docs.repartition(5), "source", 16, f"{scratch}/cuts") == expected
+    assert sharding.text_cuts(docs.where("source is null"), "source", 16, f"{scratch}/none") == []
+    found = sharding.shard_documents(docs, ["source"], 8, f"{scratch}/shards").where("source is not null")
+    ranges = found.groupBy("shard").agg(F.min("source").alias("low"), F.max("source").alias("high")).orderBy("shard").collect()
+    # With one column the curve is the order of its sixteen shares, so a name lies in few shards.
+    assert max(sum(r.low <= name <= r.high for r in ranges) for name in names[:40]) <= 2
+
+
 def test_records_round_trip_and_damage(spark, scratch):
     docs, rows = documents(spark)
     records.write_records(docs, tokenizer_path(), scratch)
