@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions import json as J
+from docweave.plans.storage import path_exists
 
 MESSAGE_SCHEMA = ("key string, value string, topic string, partition int, offset bigint, "
                   "timestamp timestamp, timestampType int")
@@ -44,6 +45,15 @@ def one_copy(messages: DataFrame, ident=MESSAGE_ID) -> DataFrame:
 # Reading topics
 # ---------------------------------------------------------------------------
 
+def subscribed_at(spark: SparkSession, folder: str) -> dt.datetime:
+    """The moment at which a job first subscribed, kept in ``folder`` (beside its checkpoint) for later restarts."""
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
+        now = dt.datetime.now(dt.timezone.utc)
+        spark.range(1).select(F.lit(now).alias("moment")).write.mode("append").parquet(folder)
+    micros = spark.read.parquet(folder).agg(F.min(F.unix_micros("moment"))).first()[0]
+    return dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def read_topic_stream(spark: SparkSession, fmt: str, options: dict, starting: str = "latest",
                       path: str | None = None, since=None) -> DataFrame:
     """Subscribe to a topic as a stream with the fixed message schema.
@@ -53,7 +63,8 @@ def read_topic_stream(spark: SparkSession, fmt: str, options: dict, starting: st
     ``startingOffsets``, and later restarts continue from the checkpoint.
     For a folder of message files, ``latest`` keeps the messages whose
     broker timestamp is at or after ``since`` (default: now), the moment of
-    subscribing.  The schema is fixed, never inferred.
+    subscribing; a job that may restart passes :func:`subscribed_at`, so that
+    it misses nothing of the pause.  The schema is fixed, never inferred.
     """
     if starting not in ("latest", "earliest"):
         raise ValueError(f"unknown starting position {starting!r}")

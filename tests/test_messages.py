@@ -62,3 +62,21 @@ def test_repeated_fields_are_valid(spark):
     rows = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(values)], "partition int, offset long, timestamp timestamp, value string")
     found = {r.offset: (r.valid, r.fileName, r.fileContent) for r in M.decode_uploads(rows).collect()}
     assert found == {0: (True, "a.txt", ""), 1: (True, "b", "c"), 2: (False, None, None)}
+
+
+def test_a_restart_from_latest_keeps_the_messages_of_the_pause(spark, scratch):
+    def publish(offset, when):
+        row = (None, f"made up {offset}", "t", 0, offset, when, 0)
+        spark.createDataFrame([row], M.MESSAGE_SCHEMA).write.mode("append").parquet(f"{scratch}/topic")
+
+    def run():
+        since = M.subscribed_at(spark, f"{scratch}/subscribed")
+        stream = M.read_topic_stream(spark, "parquet", {}, "latest", path=f"{scratch}/topic", since=since)
+        stream.writeStream.format("parquet").option("path", f"{scratch}/out").option(
+            "checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+
+    publish(1, dt.datetime.now(dt.timezone.utc) - dt.timedelta(hours=1))
+    run()
+    publish(2, dt.datetime.now(dt.timezone.utc))
+    run()
+    assert [r.offset for r in spark.read.parquet(f"{scratch}/out").collect()] == [2]
