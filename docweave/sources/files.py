@@ -8,6 +8,7 @@ such a DataFrame, so they work the same on a live folder
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,8 @@ CONTENT_TYPES = {
 DEFAULT_CONTENT_TYPE = "application/octet-stream"
 TEXT_EXTENSIONS = ("txt", "md")
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The longest file name, in bytes, that common file systems take.
+MAX_NAME_BYTES = 255
 
 
 def read_binary_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
@@ -112,8 +115,20 @@ def safe_export_name(name: Column) -> Column:
     return name.isNotNull() & ~name.contains("/") & ~name.contains("..")
 
 
+def export_path(name: str) -> str:
+    """Where in the export folder the file ``name`` lies: under its own name, if file systems take it.
+
+    A longer name is cut and ends in the hash of the whole name.  Such files
+    have a folder of their own, so none can replace another document's.
+    """
+    data = name.encode("utf-8")
+    if len(data) <= MAX_NAME_BYTES:
+        return name
+    return f"long-names/{data[:180].decode('utf-8', errors='ignore')}-{hashlib.sha256(data).hexdigest()}.txt"
+
+
 def export_texts(docs: DataFrame, folder: str, name_col: str = "fileName", text_col: str = "fileContent") -> DataFrame:
-    """Write each row's text to ``<folder>/<name>.txt``, replacing an older file.
+    """Write each row's text to ``<folder>/<name>.txt``, replacing an older file (long names: :func:`export_path`).
 
     The bytes are the UTF-8 text with no added line break.  Each task writes
     its own rows through the Arrow filesystem layer (local disks, HDFS and
@@ -127,12 +142,12 @@ def export_texts(docs: DataFrame, folder: str, name_col: str = "fileName", text_
         from pyarrow import fs
 
         filesystem, base = fs.FileSystem.from_uri(root)
-        filesystem.create_dir(base, recursive=True)
+        filesystem.create_dir(f"{base}/long-names", recursive=True)
         for batch in batches:
             names, sizes = [], []
             for name, text in zip(batch["name"], batch["text"]):
                 data = (text or "").encode("utf-8")
-                with filesystem.open_output_stream(f"{base}/{name}") as out:
+                with filesystem.open_output_stream(f"{base}/{export_path(name)}") as out:
                     out.write(data)
                 names.append(name)
                 sizes.append(len(data))
@@ -159,7 +174,7 @@ def read_exported_texts(listing: DataFrame, folder: str) -> DataFrame:
         for batch in batches:
             texts = []
             for name in batch["name"]:
-                with filesystem.open_input_stream(f"{base}/{name}") as source:
+                with filesystem.open_input_stream(f"{base}/{export_path(name)}") as source:
                     texts.append(source.read().decode("utf-8", errors="replace"))
             yield pd.DataFrame({"name": batch["name"], "content": texts})
 

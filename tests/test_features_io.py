@@ -142,6 +142,15 @@ def test_wholetext_scan_equals_python(spark):
         assert r.fileContent == bytes(src.content).decode("utf-8", errors="replace")
 
 
+def test_texts_with_names_too_long_for_a_file_are_exported(spark, scratch):
+    # Made-up names: two equal up to their last letter, and one of two-byte letters.
+    texts = {"a" * 300 + "b": "one", "a" * 300 + "c": "two", "é" * 126: "three", "short": None, "../out": "never"}
+    docs = spark.createDataFrame(list(texts.items()), "fileName string, fileContent string")
+    listing = FS.export_texts(docs, f"{scratch}/texts").localCheckpoint()
+    found = {r.name: r.content for r in FS.read_exported_texts(listing, f"{scratch}/texts").collect()}
+    assert found == {f"{name}.txt": text or "" for name, text in texts.items() if name != "../out"}
+
+
 @pytest.mark.parametrize("name", ["dedupe_records", "csv_export", "geo_near", "tf_idf"])
 def test_plans_keep_python_out(spark, name):
     job = {"dedupe_records": files, "csv_export": files, "geo_near": pages, "tf_idf": features}[name]
