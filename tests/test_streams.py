@@ -266,3 +266,17 @@ def test_ingest_rejects_replaced_files_of_earlier_batches(spark, scratch):
         ("/../z.txt", "invalid path", 0), ("/a/x.txt", "replaced", 1), ("/b/y.txt", "replaced", 1)]
     assert {r.fileName: r.fileContent for r in job.document_rows().collect()} == {"x.txt": "two", "y.txt": "why", "n.txt": "new"}
     assert spark.read.parquet(job.path("topics/file-upload")).count() == 4
+
+
+def test_tables_stored_as_folders_are_streamed(spark, scratch):
+    """A table may be one file or a folder of files; a topic without readable messages gives an empty index."""
+    messages = [upload(0, 0, doc("a.txt", A_TXT)), upload(1, 40, doc("b.txt", "Dogs sat."))]
+    for name, kept in [("full", messages), ("empty", [upload(0, 0, "{bad")])]:
+        for table, values, schema in [("upload_events", kept, M.MESSAGE_SCHEMA), ("stop_lists", [(w,) for w in STOP], "line string"),
+                                      ("tag_lexicon", TAGS, "word string, tag string"),
+                                      ("lemma_dict", LEMMAS, "word string, tag string, lemma string")]:
+            spark.createDataFrame(values, schema).repartition(2).write.parquet(f"{scratch}/{name}/{table}.parquet")
+    assert streams.message_source(spark, f"{scratch}/full").count() == 2
+    found = {(r.word, r.fileName) for r in streams.upload_search_index(spark, f"{scratch}/full").collect()}
+    assert {("cat", "a.txt"), ("dog", "b.txt"), ("sit", "b.txt")} <= found
+    assert streams.upload_search_index(spark, f"{scratch}/empty").count() == 0
