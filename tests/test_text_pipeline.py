@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docweave.functions import text as T
 from docweave.operators import analytics, nlp
-from docweave.plans import corpus
+from docweave.plans import corpus, joins
 from tests.conftest import data_dir, duck, rows_of, sql_rows
 
 # Four small uploads, a stop list and two lexicons written for these tests.
@@ -142,3 +142,17 @@ def test_long_tokens_and_sentences(spark):
     sets = {r.doc_id: r for r in nlp.sentence_word_sets(docs, stop).collect()}
     assert sets[1].words == [token]
     assert sets[2].words == sorted(words) and sets[2].sentence == " ".join(words) + "."
+
+
+def test_words_stay_in_the_row_of_their_sentence(spark):
+    """Sentences are the only rows made of a document: no task gathers and sorts its words one by one."""
+    for job in (corpus.lemmatize, corpus.remove_stop_words, corpus.sentence_word_sets):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Generate posexplode") == 1 and "Generate explode" not in plan and "Join" not in plan
+
+
+def test_lexicons_too_large_for_an_expression_are_joined(spark, monkeypatch):
+    jobs = (corpus.lemmatize, corpus.remove_stop_words, corpus.word_count)
+    inline = [rows_of(job(spark, data_dir("sf0.001"))) for job in jobs]
+    monkeypatch.setattr(joins, "INLINE_MAX_ROWS", 5)
+    assert [rows_of(job(spark, data_dir("sf0.001"))) for job in jobs] == inline
