@@ -156,3 +156,9 @@ def test_lexicons_too_large_for_an_expression_are_joined(spark, monkeypatch):
     inline = [rows_of(job(spark, data_dir("sf0.001"))) for job in jobs]
     monkeypatch.setattr(joins, "INLINE_MAX_ROWS", 5)
     assert [rows_of(job(spark, data_dir("sf0.001"))) for job in jobs] == inline
+
+
+def test_word_count_deals_texts_into_small_tasks(spark):
+    """The number of tasks follows the input; otherwise small partitions are merged until a task holds too many words."""
+    plan = corpus.word_count(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
