@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docweave.operators import search
@@ -80,3 +82,16 @@ def test_a_restart_from_latest_keeps_the_messages_of_the_pause(spark, scratch):
     publish(2, dt.datetime.now(dt.timezone.utc))
     run()
     assert [r.offset for r in spark.read.parquet(f"{scratch}/out").collect()] == [2]
+
+
+def test_index_keeps_sentences_not_postings(spark, scratch, monkeypatch):
+    kept = []
+    persist = DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    rows = spark.createDataFrame([(1, 0, "Cats sit.", ["cat", "sit"]), (2, 0, "...", [])],
+                                 "doc_id bigint, pos int, sentence string, words array<string>")
+    index = VersionedTable(spark, f"{scratch}/index")
+    folder = search.index_sentences(rows, index, ["word", "doc_id", "pos"])
+    assert [r.word for r in index.read().orderBy("word").collect()] == ["cat", "sit"]
+    assert all("words" in columns for columns in kept)
+    assert any(name.endswith(".zstd.parquet") for name in os.listdir(folder))
