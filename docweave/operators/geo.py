@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.operators.keyed import last_write_wins
+from docweave.plans.joins import growing_join
 from docweave.plans.ranking import global_rank
 from docweave.plans.session import ensure_checkpoint_dir
 
@@ -88,6 +89,12 @@ def _cells(rows: DataFrame, size: float, around: bool) -> DataFrame:
     return rows.withColumn("cell", F.explode(F.array(*near)))
 
 
+def _nearby(waiting: DataFrame, places: DataFrame, size: float) -> DataFrame:
+    """Each of ``waiting`` (``lon, lat``) with the ``places`` (``lon2, lat2, ids``) in the cells around it."""
+    there = _cells(places, size, False).select("cell", F.col("lon").alias("lon2"), F.col("lat").alias("lat2"), "ids")
+    return growing_join(_cells(waiting, size, True), there, "cell")
+
+
 def nearest_points(points: DataFrame, k: int = 10, radius: float = EARTH_RADIUS_M) -> DataFrame:
     """For each of ``points`` (``feed_id, location``), the ``k`` others nearest to it: ``feed_id, rank, neighbour_id, distance_m``.
 
@@ -106,9 +113,8 @@ def nearest_points(points: DataFrame, k: int = 10, radius: float = EARTH_RADIUS_
     waiting, found, size = places.select("lon", "lat"), None, 2.0 ** -18
     while True:
         last = size >= 2
-        there = _cells(places, size, False).select("cell", F.col("lon").alias("lon2"), F.col("lat").alias("lat2"), "ids")
         away = F.round(distance_between_m(F.col("lon"), F.col("lat"), F.col("lon2"), F.col("lat2"), radius), 2)
-        near = _cells(waiting, size, True).join(there, "cell").select("lon", "lat", away.alias("distance_m"), F.explode("ids").alias("neighbour_id"))
+        near = _nearby(waiting, places, size).select("lon", "lat", away.alias("distance_m"), F.explode("ids").alias("neighbour_id"))
         best = Window.partitionBy("lon", "lat").orderBy("distance_m", "neighbour_id")
         near = near.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= k + 1)
         lists = near.groupBy("lon", "lat").agg(F.sort_array(F.collect_list(F.struct("distance_m", "neighbour_id"))).alias("near")).checkpoint()
@@ -119,6 +125,6 @@ def nearest_points(points: DataFrame, k: int = 10, radius: float = EARTH_RADIUS_
         if last or waiting.isEmpty():
             break
         size = size * 8
-    own = rows.join(found, ["lon", "lat"]).select("feed_id", F.filter("near", lambda n: n["neighbour_id"] != F.col("feed_id")).alias("near"))
+    own = growing_join(rows, found, ["lon", "lat"]).select("feed_id", F.filter("near", lambda n: n["neighbour_id"] != F.col("feed_id")).alias("near"))
     ranked = own.select("feed_id", F.posexplode(F.slice("near", 1, k)).alias("_at", "n"))
     return ranked.select("feed_id", (F.col("_at") + 1).cast("bigint").alias("rank"), "n.neighbour_id", "n.distance_m")

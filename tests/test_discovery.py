@@ -82,6 +82,12 @@ def test_nearest_points_equal_all_pairs(spark):
     assert sorted((r.feed_id, r.rank, r.neighbour_id) for r in few) == [(0, 1, 1), (0, 2, 2), (1, 1, 0), (1, 2, 2), (2, 1, 0), (2, 2, 1)]
 
 
+def test_places_to_compare_stay_out_of_the_driver(spark):
+    places = spark.range(50).select(F.col("id").cast("double").alias("lon"), F.lit(1.0).alias("lat"), F.array("id").alias("ids"))
+    plan = geo._nearby(places.select("lon", "lat"), places, 0.1)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_documents_lie_nearest_to_their_own_group(spark):
     weights = features.tf_idf(spark, data_dir("sf0.001")).persist()
     groups = {r.doc_id: r.group_id for r in clusters.group_documents(weights, "doc_id").collect()}
