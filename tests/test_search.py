@@ -7,6 +7,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from docweave.operators import nlp, search
 from docweave.plans import search as jobs
@@ -76,3 +77,15 @@ def test_no_rows(spark):
 def test_jobs_against_sql(spark, name):
     d = data_dir("sf0.001")
     assert rows_of(getattr(jobs, name)(spark, d)) == sql_rows(duck(d), getattr(jobs, name.upper() + "_SQL"))
+
+
+def test_frequent_words_are_dealt_over_tasks_and_stay_out_of_the_driver(spark, monkeypatch):
+    documents = spark.range(60).select(F.concat(F.lit("d"), "id").alias("doc"), F.explode(F.array(
+        F.lit("common"), F.concat(F.lit("w"), F.col("id") % 7))).alias("word"), (F.col("id") % 5 + 1).alias("n"))
+    searches = spark.range(9).select("id", F.explode(F.array(F.lit("common"), F.concat(F.lit("w"), "id"))).alias("word"))
+    whole = search.match_documents(documents, searches, "doc", "id")
+    plan = whole._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    monkeypatch.setattr(search, "POSTINGS_PER_TASK", 4)
+    dealt = search.match_documents(documents, searches, "doc", "id")
+    assert rows_of(dealt) == rows_of(whole) and whole.count() == 90
