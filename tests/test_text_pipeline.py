@@ -162,3 +162,28 @@ def test_word_count_deals_texts_into_small_tasks(spark):
     """The number of tasks follows the input; otherwise small partitions are merged until a task holds too many words."""
     plan = corpus.word_count(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_sentences_are_grouped_for_repeated_documents_only(spark, capsys):
+    stop = spark.createDataFrame([("the",)], "word string")
+    once = [(1, "The cat sat. A dog ran."), (2, "The cat sat.")]
+    docs = nlp.by_document(spark.createDataFrame(once, "doc_id bigint, text string"))
+    nlp.sentence_word_sets(docs, stop).explain()
+    nlp.remove_stop_words(nlp.split_sentences(docs), stop, repeated=nlp.repeated_keys(docs)).explain()
+    assert "collect_list" not in capsys.readouterr().out
+    twice = once + [(2, "The dog sat."), (None, "Up."), (None, "Down.")]
+    docs = nlp.by_document(spark.createDataFrame(twice, "doc_id bigint, text string"))
+    found = {(r.doc_id, r.pos): r.words for r in nlp.sentence_word_sets(docs, stop).collect()}
+    assert found == {(1, 0): [".", "cat", "sat"], (1, 1): [".", "a", "dog", "ran"], (2, 0): [".", "cat", "dog", "sat"],
+                     (None, 0): [".", "down", "up"]}
+
+
+def test_lemmas_are_made_distinct_inside_their_sentence(spark, capsys):
+    stop = spark.createDataFrame([("the",)], "word string")
+    tags = spark.createDataFrame([("cats", "NNS")], "word string, tag string")
+    lemmas = spark.createDataFrame([("cats", "NNS", "cat")], "word string, tag string, lemma string")
+    docs = nlp.by_document(spark.createDataFrame([(1, "The cat saw cats. Cats ran.")], "doc_id bigint, text string"))
+    rows = nlp.sentence_lemma_rows(docs, stop, tags, lemmas)
+    rows.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert sorted((r.pos, r.word) for r in rows.collect()) == [(0, "."), (0, "cat"), (0, "saw"), (1, "."), (1, "cat"), (1, "ran")]
