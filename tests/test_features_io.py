@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docweave.operators import features as FT
-from docweave.plans import features, files, messages, pages, tables
+from docweave.plans import features, files, joins, messages, pages, tables
 from docweave.sources import files as FS
 from docweave.sources import html
 from docweave.sources.tables import read_table
@@ -175,3 +175,16 @@ def test_extractor_errors_stay_with_their_file(spark):
 
     assert {r.fileName: (r.fileContent, r.error) for r in FS.extract_texts(stored, picky).collect()} == {
         "a.pdf": ("%PDF text", None), "b.bin": (None, "ValueError: not a PDF")}
+
+
+def test_term_weights_move_only_rare_terms(spark, monkeypatch):
+    monkeypatch.setattr(joins, "COMMON_MAX_KEYS", 2)
+    counts = spark.createDataFrame([("a", 6), ("b", 2), ("c", 1)], "term string, n bigint")
+    common = joins.common_keys(counts, "term", "n")
+    assert [r.term for r in common.collect()] == ["a"]
+    rows = spark.createDataFrame([(i, "a") for i in range(6)] + [(0, "b"), (1, "b"), (2, "c"), (3, "d")], "id int, term string")
+    joined = joins.common_join(rows, counts, "term", common)
+    assert sorted(tuple(r) for r in joined.collect()) == sorted(tuple(r) for r in rows.join(counts, "term").collect())
+    words = spark.createDataFrame([(1, ["a", "b", "a"]), (2, ["a"]), (3, ["a", "c"])], "doc_id int, words array<string>")
+    found = {(r.doc_id, r.term): (r.tf, round(r.weight, 6)) for r in FT.term_tf_idf(words, ["doc_id"]).collect()}
+    assert found == {(1, "a"): (2, 0.0), (1, "b"): (1, 0.693147), (2, "a"): (1, 0.0), (3, "a"): (1, 0.0), (3, "c"): (1, 0.693147)}
