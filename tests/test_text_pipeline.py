@@ -176,3 +176,18 @@ def test_sentences_are_grouped_for_repeated_documents_only(spark, capsys):
     found = {(r.doc_id, r.pos): r.words for r in nlp.sentence_word_sets(docs, stop).collect()}
     assert found == {(1, 0): [".", "cat", "sat"], (1, 1): [".", "a", "dog", "ran"], (2, 0): [".", "cat", "dog", "sat"],
                      (None, 0): [".", "down", "up"]}
+
+
+def test_lemma_rows_are_compared_for_repeated_documents_only(spark):
+    """A task that compares the lemmas of all its documents needs memory for every one of them."""
+    tables = [spark.createDataFrame([(w,) for w in STOP], "word string"), spark.createDataFrame(TAGS, "word string, tag string"),
+              spark.createDataFrame(LEMMAS, "word string, tag string, lemma string")]
+    once = [(1, "The cats saw a cat. Dogs ran and run."), (2, "A cat sat.")]
+    rows = nlp.sentence_lemma_rows(nlp.by_document(spark.createDataFrame(once, "doc_id bigint, text string")), *tables)
+    found = sorted(map(tuple, rows.collect()))
+    assert found == [(1, 0, "cat"), (1, 0, "see"), (1, 1, "dog"), (1, 1, "run"), (2, 0, "cat"), (2, 0, "sit")]
+    final = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*word", final)
+    twice = once + [(2, "The cats ran."), (None, "Cats."), (None, "A cat.")]
+    rows = nlp.sentence_lemma_rows(nlp.by_document(spark.createDataFrame(twice, "doc_id bigint, text string")), *tables)
+    assert sorted(map(repr, map(tuple, rows.collect()))) == sorted(map(repr, found + [(2, 0, "run"), (None, 0, "cat")]))
