@@ -23,9 +23,17 @@ def parse(value: Column) -> Column:
     The parser ignores what follows a value, so it is read as the first of
     two array elements; the second, the value's hash, must be found in place.
     """
-    mark = F.xxhash64(value)
-    both = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(both, "$[1]", "bigint") == mark, F.try_variant_get(both, "$[0]", "variant"))
+    return checked(marked(value), value)
+
+
+def marked(value: Column) -> Column:
+    """``value`` and its hash as the two elements of one VARIANT array; null when that is not JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), F.xxhash64(value).cast("string"), F.lit("]")))
+
+
+def checked(both: Column, value: Column) -> Column:
+    """The first element of :func:`marked`, if it was the whole value."""
+    return F.when(F.try_variant_get(both, "$[1]", "bigint") == F.xxhash64(value), F.try_variant_get(both, "$[0]", "variant"))
 
 
 @contextmanager

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docweave.operators import search
+from docweave.plans.messages import decode_results
 from docweave.plans.storage import VersionedTable
 from docweave.sources import delimited as D
 from docweave.sources import messages as M
+from tests.conftest import data_dir
 
 T0 = dt.datetime(2026, 2, 1, 12, 0, 0)
 
@@ -95,3 +97,10 @@ def test_index_keeps_sentences_not_postings(spark, scratch, monkeypatch):
     assert [r.word for r in index.read().orderBy("word").collect()] == ["cat", "sit"]
     assert all("words" in columns for columns in kept)
     assert any(name.endswith(".zstd.parquet") for name in os.listdir(folder))
+
+
+def test_each_result_message_is_parsed_once(spark):
+    """An expression shared by several columns must not parse the message again for each of them."""
+    rows = decode_results(spark, data_dir("sf0.001"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 2  # one for each of the two tables
