@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import json
 import math
+import os
 import re
+import tempfile
 from collections import Counter
 
 import pytest
@@ -188,3 +190,17 @@ def test_term_weights_move_only_rare_terms(spark, monkeypatch):
     words = spark.createDataFrame([(1, ["a", "b", "a"]), (2, ["a"]), (3, ["a", "c"])], "doc_id int, words array<string>")
     found = {(r.doc_id, r.term): (r.tf, round(r.weight, 6)) for r in FT.term_tf_idf(words, ["doc_id"]).collect()}
     assert found == {(1, "a"): (2, 0.0), (1, "b"): (1, 0.693147), (2, "a"): (1, 0.0), (3, "a"): (1, 0.0), (3, "c"): (1, 0.693147)}
+
+
+def test_term_weights_read_the_texts_once(spark, scratch):
+    def noted(batches):
+        tempfile.mkstemp(dir=scratch)
+        yield from batches
+
+    rows = [(1, ["a", "b", "a"]), (2, ["a", None]), (2, []), (3, None)]
+    words = spark.createDataFrame(rows, "doc_id bigint, words array<string>").coalesce(1)
+    weights = FT.term_tf_idf(words.mapInPandas(noted, words.schema), ["doc_id"])
+    found = {(r.doc_id, r.term): (r.tf, round(r.weight, 6)) for r in weights.collect()}
+    assert found == {(1, "a"): (2, round(2 * math.log(5 / 3), 6)), (1, "b"): (1, round(math.log(5 / 2), 6)),
+                     (2, "a"): (1, round(math.log(5 / 3), 6))}
+    assert len(os.listdir(scratch)) == 1
